@@ -311,9 +311,9 @@ ORDER BY 3 DESC
 
 GRID_CONVERSION_SQL = """
 SELECT grid,
-       ((200 * count_if(position_order = 1) + count(DISTINCT race_id))
+       ((200 * count(*) FILTER (WHERE position_order = 1) + count(DISTINCT race_id))
           // (2 * count(DISTINCT race_id))) / 100.0 AS win_ratio,
-       ((200 * count_if(position_order <= 3) + count(DISTINCT race_id))
+       ((200 * count(*) FILTER (WHERE position_order <= 3) + count(DISTINCT race_id))
           // (2 * count(DISTINCT race_id))) / 100.0 AS podium_ratio
 FROM results WHERE grid > 0 GROUP BY grid ORDER BY grid
 """
@@ -330,9 +330,9 @@ WITH dc AS (
   SELECT r.driver_id, count(DISTINCT r.constructor_id) AS n
   FROM results r JOIN races ra ON r.race_id = ra.id
   WHERE ra.{_RECENT_DUCKDB} GROUP BY 1)
-SELECT CASE WHEN count(*) > 0 THEN count_if(n > 1) / count(*) END AS mas_un_equipo,
-       CASE WHEN count(*) > 0 THEN count_if(n > 2) / count(*) END AS mas_dos_equipos,
-       CASE WHEN count(*) > 0 THEN count_if(n > 3) / count(*) END AS mas_tres_equipos
+SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE n > 1) / count(*) END AS mas_un_equipo,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE n > 2) / count(*) END AS mas_dos_equipos,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE n > 3) / count(*) END AS mas_tres_equipos
 FROM dc
 """
 
@@ -351,10 +351,10 @@ GROUP BY 1
 
 HEAD_TO_HEAD_SQL = """
 SELECT d.forename, d.surname,
-       CAST(count_if(r.position = 1) AS BIGINT) AS wins,
-       count_if(r.position = 1) / count(*) AS win_ratio,
-       CAST(count_if(r.position <= 3) AS BIGINT) AS podiums,
-       count_if(r.position <= 3) / count(*) AS podium_ratio,
+       CAST(count(*) FILTER (WHERE r.position = 1) AS BIGINT) AS wins,
+       count(*) FILTER (WHERE r.position = 1) / count(*) AS win_ratio,
+       CAST(count(*) FILTER (WHERE r.position <= 3) AS BIGINT) AS podiums,
+       count(*) FILTER (WHERE r.position <= 3) / count(*) AS podium_ratio,
        CAST(count(*) AS BIGINT) AS races
 FROM results r JOIN drivers d ON r.driver_id = d.id
 WHERE d.driver_ref IN (SELECT driver_ref FROM drivers WHERE id IN (1, 2))
