@@ -389,3 +389,30 @@ def _profile_sql() -> str:
 
 
 TABLE_PROFILE_SQL = _profile_sql()
+
+
+def check_types(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Source text values that do not fit their declared column types.
+
+    ``files`` maps table names to headed source CSV files; columns bind by
+    position.  Whole-number columns accept a decimal that rounds half away
+    from zero into range; timestamps accept a date with an optional time.
+    One row per table and column with violations.
+    """
+    from paddock.sources.csv import csv_reader, fits
+
+    frames = []
+    for name, path in sorted(files.items()):
+        spec = TABLES[name]
+        raw = csv_reader(spark).option("nullValue", "\u0000").csv(path)
+        typed_cols = [(c, t) for c, t in spec.columns if not isinstance(t, T.StringType)]
+        if not typed_cols:
+            continue
+        texts = {c: F.when(~is_null_token(F.col(f"`{raw.columns[i]}`")), F.col(f"`{raw.columns[i]}`"))
+                 for i, (c, _) in enumerate(spec.columns) if i < len(raw.columns)}
+        counts = raw.agg(*[F.count_if(~fits(texts[c], t)).alias(c) for c, t in typed_cols if c in texts])
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("bad_values"))
+                                    for c, _ in typed_cols if c in texts]))
+        frames.append(counts.select(F.lit(name).alias("table_name"), pairs.alias("p"))
+                      .select("table_name", "p.column_name", "p.bad_values"))
+    return _union(frames).filter(F.col("bad_values") > 0)
