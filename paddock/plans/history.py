@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ordering import rank_by
+from paddock.operators.ordering import rank_by, rank_within
 from paddock.operators.rows import distinct_rows, first_by
 from paddock.sources.tables import Tables
 
@@ -244,17 +244,18 @@ def _driver_races(results, races) -> DataFrame:
 def win_streaks(results, races) -> DataFrame:
     """Each winner's longest run of consecutive won races (gaps and islands).
 
-    ``row number among all races - row number among won races`` is constant
-    within a run of wins, so runs become plain groups.
+    ``place among the driver's races - place among the driver's wins`` is
+    constant within a run of wins, so runs become plain groups.  Places come
+    from ``rank_within``, which does not put one driver's history in one task.
     """
     per_race = (
         _driver_races(results.select("race_id", "driver_id", "position"), races)
         .groupBy("driver_id", "race_id", "date")
         .agg(F.max(F.col("position") == 1).alias("won"))
     )
-    order = Window.partitionBy("driver_id").orderBy("date", "race_id")
-    numbered = per_race.withColumn("rn", F.row_number().over(order))
-    won = numbered.filter(F.col("won")).withColumn("wn", F.row_number().over(order))
+    order = [F.col("date"), F.col("race_id")]
+    numbered = rank_within(per_race, ["driver_id"], order, "rn")
+    won = rank_within(numbered.filter(F.col("won")), ["driver_id"], order, "wn")
     runs = won.groupBy("driver_id", (F.col("rn") - F.col("wn")).alias("grp")).agg(
         F.count(F.lit(1)).alias("length"),
         F.min(F.struct("date", "race_id")).alias("start"),
@@ -273,17 +274,27 @@ def win_streaks(results, races) -> DataFrame:
 
 
 def rolling_form(results, races, window: int = 5) -> DataFrame:
-    """Points in each race and over the driver's last ``window`` races."""
+    """Points in each race and over the driver's last ``window`` races.
+
+    Each race's points are sent to the driver's next ``window - 1`` places
+    (generated keys), then summed per place: an equi-join on (driver, place)
+    with no window over a driver's whole history.
+    """
     per_race = (
         _driver_races(distinct_rows(results).select("race_id", "driver_id", "points"), races)
         .groupBy("driver_id", "race_id", "date")
         .agg(F.sum("points").alias("race_points"))
     )
-    w = Window.partitionBy("driver_id").orderBy("date", "race_id").rowsBetween(-(window - 1), Window.currentRow)
-    return per_race.select(
+    ranked = rank_within(per_race, ["driver_id"], [F.col("date"), F.col("race_id")], "place")
+    ahead = F.explode(F.array(*[F.lit(k) for k in range(window)])).alias("k")
+    sent = (
+        ranked.select("driver_id", "place", "race_points", ahead)
+        .groupBy("driver_id", (F.col("place") + F.col("k")).alias("place"))
+        .agg(F.sum("race_points").alias("form_points"), F.count(F.lit(1)).alias("races_in_window"))
+    )
+    return ranked.join(sent, ["driver_id", "place"]).select(
         "driver_id", "race_id", F.col("race_points").cast("double"),
-        F.sum("race_points").over(w).cast("double").alias("form_points"),
-        F.count(F.lit(1)).over(w).cast("int").alias("races_in_window"),
+        F.col("form_points").cast("double"), F.col("races_in_window").cast("int"),
     )
 
 

@@ -47,35 +47,46 @@ def podium_features(results: DataFrame, races: DataFrame, qualifying: DataFrame,
     quali = qualifying.groupBy("race_id", "driver_id").agg(F.min("position").alias("quali"))
     rows = rows.join(quali, ["race_id", "driver_id"], "left")
 
-    def history(key: str, prefix: str) -> DataFrame:
+    def attach(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        """Earlier training-era starts and podiums of ``key`` before each race.
+
+        Running totals are split by season: within (key, season) a window
+        adds up earlier races of that season, and over one row per
+        (key, season) a second window adds up earlier seasons.  Neither
+        window holds more than one season's races or one row per season,
+        however many rows the key holds.  Test rows get the key's totals
+        over the whole training era.
+        """
         per_race = (
             rows.filter(F.col("train"))
             .groupBy(key, "race_id", "date")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"))
+            .withColumn("season", F.year("date"))
         )
-        w = Window.partitionBy(key).orderBy("date", "race_id").rowsBetween(Window.unboundedPreceding, -1)
-        return per_race.select(
-            key, "race_id", "date",
-            F.coalesce(F.sum("n").over(w), F.lit(0)).alias(f"{prefix}_n"),
-            F.coalesce(F.sum("p").over(w), F.lit(0.0)).alias(f"{prefix}_p"),
+        earlier = Window.partitionBy(key, "season").orderBy("date", "race_id").rowsBetween(
+            Window.unboundedPreceding, -1)
+        per_race = per_race.select(
+            key, "race_id", "season",
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_in"),
+            F.coalesce(F.sum("p").over(earlier), F.lit(0.0)).alias("p_in"),
+            "n", "p",
         )
-
-    def attach(df: DataFrame, key: str, prefix: str) -> DataFrame:
-        h = history(key, prefix)
-        last = Window.partitionBy(key).orderBy("date", "race_id")
-        final = (
-            h.withColumn("_rn", F.row_number().over(last.orderBy(F.desc("date"), F.desc("race_id"))))
-            .filter("_rn = 1")
-            .join(rows.filter(F.col("train")).groupBy(key, "race_id").agg(
-                F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_p")), [key, "race_id"])
-            .select(key, (F.col(f"{prefix}_n") + F.col("_n")).alias(f"{prefix}_n_all"),
-                    (F.col(f"{prefix}_p") + F.col("_p")).alias(f"{prefix}_p_all"))
+        seasons = per_race.groupBy(key, "season").agg(F.sum("n").alias("sn"), F.sum("p").alias("sp"))
+        before = Window.partitionBy(key).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+        seasons = seasons.select(
+            key, "season",
+            F.coalesce(F.sum("sn").over(before), F.lit(0)).alias("n_prior"),
+            F.coalesce(F.sum("sp").over(before), F.lit(0.0)).alias("p_prior"),
+        )
+        hist = per_race.join(seasons, [key, "season"]).select(
+            key, "race_id",
+            (F.col("n_in") + F.col("n_prior")).alias(f"{prefix}_n"),
+            (F.col("p_in") + F.col("p_prior")).alias(f"{prefix}_p"),
         )
-        train_part = df.filter("train").join(h.select(key, "race_id", f"{prefix}_n", f"{prefix}_p"),
-                                             [key, "race_id"], "left")
-        test_part = df.filter("not train").join(final, key, "left").withColumnRenamed(
-            f"{prefix}_n_all", f"{prefix}_n").withColumnRenamed(f"{prefix}_p_all", f"{prefix}_p")
-        return train_part.unionByName(test_part, allowMissingColumns=True)
+        totals = per_race.groupBy(key).agg(F.sum("n").alias(f"{prefix}_n"), F.sum("p").alias(f"{prefix}_p"))
+        train_part = df.filter("train").join(hist, [key, "race_id"], "left")
+        test_part = df.filter("not train").join(totals, key, "left")
+        return train_part.unionByName(test_part)
 
     rows = attach(rows, "driver_id", "drv")
     rows = attach(rows, "constructor_id", "team")
