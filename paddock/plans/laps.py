@@ -24,13 +24,18 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
 
 def race_lap_summary(lap_times: DataFrame) -> DataFrame:
-    """Per car and race: laps timed, best, mean, exact median and total time."""
+    """Per car and race: laps timed, best, mean, exact median and total time.
+
+    Distinct lap numbers are counted as the size of the car's lap set (at
+    most one race's laps), which keeps the aggregate a single hash pass
+    instead of Spark's expand-based plan for distinct aggregates.
+    """
     ms = F.col("miliseconds")
     return (
         distinct_rows(lap_times)
         .groupBy("race_id", "driver_id")
         .agg(
-            F.count_distinct("lap").alias("n_laps"),
+            F.size(F.collect_set("lap")).alias("n_laps"),
             F.min(ms).alias("best_ms"),
             (F.sum(ms.cast("long")) / F.count(ms)).cast("double").alias("mean_ms"),
             F.median(ms).cast("double").alias("median_ms"),
@@ -112,11 +117,15 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
 
 
 def slow_laps(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Laps more than ``factor`` times the car's median lap of that race."""
-    laps = distinct_rows(lap_times)
-    medians = laps.groupBy("race_id", "driver_id").agg(F.median("miliseconds").cast("double").alias("median_ms"))
+    """Laps more than ``factor`` times the car's median lap of that race.
+
+    The median is a window aggregate over the car's laps of one race, so the
+    rows are shuffled once by car instead of aggregated and joined back.
+    """
+    car = Window.partitionBy("race_id", "driver_id")
     return (
-        laps.join(medians, ["race_id", "driver_id"])
+        distinct_rows(lap_times)
+        .withColumn("median_ms", F.median("miliseconds").over(car).cast("double"))
         .filter(F.col("miliseconds") > factor * F.col("median_ms"))
         .select("race_id", "driver_id", "lap", "miliseconds", "median_ms",
                 (F.col("miliseconds") / F.col("median_ms")).alias("ratio"))

@@ -104,6 +104,7 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     scores = nodes.select("driver_id", "out", F.lit(1.0 / n).alias("s")).checkpoint()
     behind = race.orderBy(po).rangeBetween(1, Window.unboundedFollowing)
     behind_own = car.orderBy(po).rangeBetween(1, Window.unboundedFollowing)
+    dangling = scores.filter(F.col("out") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         share = scores.select("driver_id", F.when(F.col("out") > 0, F.col("s") / F.col("out")).otherwise(0.0).alias("x"))
         flows = (
@@ -112,7 +113,6 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
                         - F.coalesce(F.sum("x").over(behind_own), F.lit(0.0)))
             .groupBy("driver_id").agg(F.sum("inflow").alias("inflow"))
         )
-        dangling = scores.filter(F.col("out") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
         new = (
             scores.join(flows, "driver_id", "left")
             .select("driver_id", "out", "s",
@@ -120,9 +120,13 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
                     .alias("s_new"))
             .checkpoint()
         )
-        delta = new.agg(F.sum(F.abs(F.col("s_new") - F.col("s")))).first()[0]
+        stats = new.agg(
+            F.sum(F.abs(F.col("s_new") - F.col("s"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("s_new"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        dangling = stats["dangling"]
         scores = new.select("driver_id", "out", F.col("s_new").alias("s"))
-        if delta < tol:
+        if stats["delta"] < tol:
             break
     return scores.select("driver_id", F.col("s").alias("score"))
 
@@ -130,7 +134,7 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
 # --------------------------------------------------------- strength model
 
 
-def driver_strength(results: DataFrame, rounds: int = 60) -> DataFrame:
+def driver_strength(results: DataFrame, rounds: int = 100, tol: float = 1e-8) -> DataFrame:
     """Paired-comparison strengths fitted to every race's finishing order.
 
     This is the ranking form of the Bradley-Terry model (Plackett-Luce):
@@ -140,7 +144,8 @@ def driver_strength(results: DataFrame, rounds: int = 60) -> DataFrame:
     took part in is a prefix sum of 1 / (suffix sum of strengths) along the
     race order.  Each driver also gets one virtual win and one virtual loss
     against a reference of strength 1, so drivers who never beat anyone
-    still have a finite, positive strength.  Strengths are scaled to a
+    still have a finite, positive strength.  Rounds stop once no strength
+    moves by more than ``tol`` (relative); strengths are then scaled to a
     geometric mean of 1.
     """
     spark = results.sparkSession
@@ -160,16 +165,21 @@ def driver_strength(results: DataFrame, rounds: int = 60) -> DataFrame:
     gamma = wins.select("driver_id", "w", "races", F.lit(1.0).alias("g")).checkpoint()
     rest = Window.partitionBy("race_id").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
     upto = Window.partitionBy("race_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(rounds):
+    for i in range(rounds):
         g = _maybe_broadcast(gamma.select("driver_id", "g"), nd)
         stage = cars.join(g, "driver_id").withColumn("remaining", F.sum("g").over(rest))
         stage = stage.withColumn("inv", F.when(F.col("place") < F.col("n"), 1.0 / F.col("remaining")).otherwise(0.0))
         denom = stage.withColumn("d", F.sum("inv").over(upto)).groupBy("driver_id").agg(F.sum("d").alias("d"))
         updated = gamma.join(denom, "driver_id", "left").select(
-            "driver_id", "w", "races",
-            ((F.col("w") + 1) / (F.coalesce("d", F.lit(0.0)) + 2.0 / (F.col("g") + 1.0))).alias("g"))
-        mean_log = updated.agg(F.avg(F.log("g"))).first()[0]
-        gamma = updated.select("driver_id", "w", "races", (F.col("g") / F.exp(F.lit(mean_log))).alias("g")).checkpoint()
+            "driver_id", "w", "races", F.col("g").alias("g_old"),
+            ((F.col("w") + 1) / (F.coalesce("d", F.lit(0.0)) + 2.0 / (F.col("g") + 1.0))).alias("g")).checkpoint()
+        gamma = updated.drop("g_old")
+        if (i + 1) % 10 == 0:
+            change = updated.agg(F.max(F.abs(F.col("g") / F.col("g_old") - 1.0))).first()[0]
+            if change is None or change < tol:
+                break
+    mean_log = gamma.agg(F.avg(F.log("g"))).first()[0] or 0.0
+    gamma = gamma.select("driver_id", "w", "races", (F.col("g") / F.exp(F.lit(mean_log))).alias("g"))
     return gamma.select("driver_id", F.col("g").alias("strength"), F.log("g").alias("log_strength"),
                         F.col("races").cast("long"), F.col("w").cast("long").alias("drivers_beaten_stages"))
 

@@ -49,15 +49,15 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values held by two or more rows, with row and distinct-row counts.
 
-    Keys with a NULL part are not compared.
+    Keys with a NULL part are not compared.  Repeated keys are found on the
+    key columns alone; only rows holding one of them are then compared in
+    full, so the wide de-duplication touches the repeats, not the table.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-    return (
-        keyed.groupBy(*key)
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-        .filter(F.col("n_rows") > 1)
-    )
+    complete = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+    repeated = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    held = complete.join(repeated.select(*key), key, "left_semi")
+    distinct = held.dropDuplicates().groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    return repeated.join(distinct, key)
 
 
 def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
