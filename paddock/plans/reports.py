@@ -55,14 +55,17 @@ def points_leaderboard(results, races, drivers, lap_times, as_of=DEFAULT_AS_OF,
 
     The position filter applies before summing, so points scored outside the
     top ten are not counted.  The fastest-lap count is over all history.
+    Points are summed per driver id before the names are joined (ids are
+    unique in ``drivers``), so a driver in most races is one row per task by
+    the time it meets the drivers table.
     """
     earned = (
         results.filter(F.col("position") <= max_position)
         .select("race_id", "driver_id", "points")
         .join(_recent_race_ids(races, as_of, years), "race_id")
-        .join(_driver_names(drivers), "driver_id")
-        .groupBy("driver_id", "forename", "surname")
+        .groupBy("driver_id")
         .agg(F.sum("points").alias("earned_points"))
+        .join(_driver_names(drivers), "driver_id")
     )
     fastest = (
         fastest_lap_rows(lap_times)

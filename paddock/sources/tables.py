@@ -14,16 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.schema import TABLES
 
 
-def table_path(folder: str, name: str) -> str:
+def is_local(path: str) -> bool:
+    return "://" not in path and not path.startswith("file:")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on the local disk or any Spark file system."""
+    if is_local(path):
+        return os.path.exists(path)
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
+def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
+    """``<folder>/<name>.parquet`` when it exists, else ``<folder>/<name>``."""
     with_suffix = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(with_suffix):
-        return with_suffix
-    return os.path.join(folder, name)
+    if is_local(folder):
+        found = os.path.exists(with_suffix)
+    else:
+        found = spark is None or path_exists(spark, with_suffix)
+    return with_suffix if found else os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table by name, as stored."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name, spark))
 
 
 class Tables:
@@ -46,5 +64,5 @@ class Tables:
 
     def register_views(self, names=None) -> None:
         """Expose tables to ``spark.sql`` under their own names."""
-        for name in names or [n for n in TABLES if os.path.exists(table_path(self.folder, n))]:
+        for name in names or [n for n in TABLES if path_exists(self.spark, table_path(self.folder, n, self.spark))]:
             self[name].createOrReplaceTempView(name)
