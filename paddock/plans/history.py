@@ -93,37 +93,48 @@ def season_standings(results, races) -> DataFrame:
     )
 
 
-def standings_reconciliation(driver_standings, results, races) -> DataFrame:
-    """Published standings whose season-to-date points differ from race results.
+def _reconcile(standings: DataFrame, facts: DataFrame, races: DataFrame, key: str) -> DataFrame:
+    """Standing rows whose season-to-date points differ from the summed facts.
 
-    Results and standing rows become one event stream per (driver, season),
-    ordered by race date, race id and results-before-standing; a running sum
-    over that order gives the derived points at each standing.
+    Facts and standing rows become one event stream per (key, season),
+    ordered by race date, race id and facts-before-standing; a running sum
+    over that order gives the derived points at each standing.  A window
+    holds one driver's or team's races of one season.
     """
     dated = races.filter(F.col("date").isNotNull()).select(F.col("id").alias("race_id"), "year", "date")
     scored = (
-        distinct_rows(results)
-        .groupBy("driver_id", "race_id")
+        distinct_rows(facts)
+        .groupBy(key, "race_id")
         .agg(F.sum("points").alias("pts"))
         .join(dated, "race_id")
-        .select("driver_id", "year", "date", "race_id", F.lit(0).alias("kind"), "pts",
+        .select(key, "year", "date", "race_id", F.lit(0).alias("kind"), F.coalesce("pts", F.lit(0.0)).alias("pts"),
                 F.lit(None).cast("long").alias("standing_id"), F.lit(None).cast("double").alias("stored"))
     )
     standing = (
-        distinct_rows(driver_standings)
+        distinct_rows(standings)
         .join(dated, "race_id")
-        .select("driver_id", "year", "date", "race_id", F.lit(1).alias("kind"), F.lit(0.0).alias("pts"),
+        .select(key, "year", "date", "race_id", F.lit(1).alias("kind"), F.lit(0.0).alias("pts"),
                 F.col("id").alias("standing_id"), F.col("points").alias("stored"))
     )
-    w = (Window.partitionBy("driver_id", "year").orderBy("date", "race_id", "kind")
+    w = (Window.partitionBy(key, "year").orderBy("date", "race_id", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     events = scored.unionByName(standing).withColumn("derived", F.sum("pts").over(w))
     return events.filter((F.col("kind") == 1) & (F.abs(F.col("stored") - F.col("derived")) > 1e-9)).select(
-        "standing_id", "race_id", "driver_id",
+        "standing_id", "race_id", key,
         F.col("stored").alias("stored_points"), F.col("derived").cast("double").alias("derived_points"),
     )
 
 
+def standings_reconciliation(driver_standings, results, races) -> DataFrame:
+    """Published drivers' standings whose season-to-date points differ from race results."""
+    return _reconcile(driver_standings, results, races, "driver_id")
+
+
+def constructor_standings_reconciliation(constructor_standings, constructor_results, races) -> DataFrame:
+    """Published constructors' standings whose season-to-date points differ from team results."""
+    return _reconcile(constructor_standings, constructor_results, races, "constructor_id")
+
+
 def positions_gained(results) -> DataFrame:
     """Classified starts from a grid slot and places gained from start to finish."""
     gain = F.col("grid") - F.col("position")
@@ -375,6 +386,11 @@ def standings_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return standings_reconciliation(t.driver_standings, t.results, t.races)
 
 
+def constructor_standings_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return constructor_standings_reconciliation(t.constructor_standings, t.constructor_results, t.races)
+
+
 def positions_gained_job(spark: SparkSession, folder: str) -> DataFrame:
     return positions_gained(Tables(spark, folder).results)
 
@@ -468,6 +484,19 @@ x AS (
 SELECT * FROM x WHERE abs(stored_points - derived_points) > 1e-9
 """
 
+CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL = """
+WITH rd AS (SELECT id, year, date FROM races WHERE date IS NOT NULL),
+r AS (SELECT DISTINCT * FROM constructor_results),
+s AS (SELECT DISTINCT * FROM constructor_standings),
+x AS (
+  SELECT s.id AS standing_id, s.race_id, s.constructor_id, s.points AS stored_points,
+    coalesce((SELECT sum(r.points) FROM r JOIN rd r2 ON r.race_id = r2.id
+              WHERE r.constructor_id = s.constructor_id AND r2.year = sr.year
+                AND (r2.date < sr.date OR (r2.date = sr.date AND r2.id <= sr.id))), 0) AS derived_points
+  FROM s JOIN rd sr ON s.race_id = sr.id)
+SELECT * FROM x WHERE abs(stored_points - derived_points) > 1e-9
+"""
+
 POSITIONS_GAINED_SQL = """
 SELECT driver_id, CAST(count(*) AS BIGINT) AS classified_starts, sum(grid - position) AS total_gain,
   sum(grid - position) / count(*) AS mean_gain, max(grid - position) AS best_gain
