@@ -134,7 +134,7 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
 # --------------------------------------------------------- strength model
 
 
-def driver_strength(results: DataFrame, rounds: int = 100, tol: float = 1e-8) -> DataFrame:
+def driver_strength(results: DataFrame, rounds: int = 50, tol: float = 1e-6) -> DataFrame:
     """Paired-comparison strengths fitted to every race's finishing order.
 
     This is the ranking form of the Bradley-Terry model (Plackett-Luce):

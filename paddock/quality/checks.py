@@ -168,29 +168,51 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _profile_value(f: T.StructField) -> F.Column:
+    """A column's value as text for exact distinct counting (-0.0 counts as 0.0)."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def profile_table(df: DataFrame, name: str) -> DataFrame:
+    """Rows, NULLs, null tokens and exact distinct values of every column of one table.
+
+    Each row is unpivoted into (column, value) cells; cells are counted per
+    distinct value with map-side combining, then per column.  The plan stays
+    the same small size however many columns the table has.
+    """
+    fields = df.schema.fields
+    cells = F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("i"),
+            _profile_value(f).alias("v"),
+            (is_null_token(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(False)).alias("tok"),
+        )
+        for i, f in enumerate(fields)
+    ])).alias("cell")
+    per_value = df.select(cells).groupBy("cell.i", "cell.v").agg(
+        F.count(F.lit(1)).alias("n"), F.max("cell.tok").alias("tok"))
+    per_column = per_value.groupBy("i").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("tok"), F.col("n")).otherwise(0)).alias("null_tokens"),
+        F.count("v").alias("distinct_values"),
+    )
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return per_column.select(
+        F.lit(name).alias("table_name"), F.element_at(names, F.col("i") + 1).alias("column_name"),
+        *[F.col(c).cast("long").alias(c) for c in ("n_rows", "nulls", "null_tokens", "distinct_values")])
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, null tokens and exact distinct values of every column."""
-    frames = []
-    for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for i, f in enumerate(df.schema.fields):
-            c = F.col(f.name)
-            aggs.append(F.count_if(c.isNull()).alias(f"nulls{i}"))
-            tok = F.count_if(is_null_token(c)) if isinstance(f.dataType, T.StringType) else F.lit(0)
-            aggs.append(tok.alias(f"tok{i}"))
-            aggs.append(F.count_distinct(c).alias(f"dist{i}"))
-        stats = df.agg(*aggs)
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"nulls{i}").cast("long").alias("nulls"),
-                     F.col(f"tok{i}").cast("long").alias("null_tokens"),
-                     F.col(f"dist{i}").cast("long").alias("distinct_values"))
-            for i, f in enumerate(df.schema.fields)
-        ]))
-        frames.append(stats.select(F.lit(name).alias("table_name"), F.col("_n").cast("long").alias("n_rows"),
-                                   pairs.alias("p"))
-                      .select("table_name", "p.column_name", "n_rows", "p.nulls", "p.null_tokens",
-                              "p.distinct_values"))
-    return _union(frames)
+    """Rows, NULLs, null tokens and exact distinct values of every column of every table.
+
+    An empty table has no cells, so it yields no rows.
+    """
+    frames = [profile_table(df, name) for name, df in tables.items()]
+    return reduce(lambda a, b: a.union(b), frames)
 
 
 def load_counts(tables: dict[str, DataFrame]) -> DataFrame:

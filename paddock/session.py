@@ -15,15 +15,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session tuned for the racing workload.
 
     Adaptive execution re-plans joins at run time (broadcasting a side only
     once its measured size is under the threshold), coalesces small shuffle
-    partitions and splits skewed join partitions.
+    partitions and splits skewed join partitions.  ``driver_memory`` matters
+    in local mode, where the driver JVM also runs every task.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
