@@ -84,12 +84,15 @@ def season_points(results, races) -> DataFrame:
 
 
 def season_standings(results, races) -> DataFrame:
-    """Final championship table of every season; equal points and wins share a place."""
+    """Final championship table of every season; equal points and wins share a place.
+
+    The place is a competition rank within the season computed by
+    ``rank_by``, so a season with any number of drivers is spread over tasks.
+    """
     table = season_points(results, races)
-    w = Window.partitionBy("year").orderBy(F.desc("points"), F.desc("wins"))
-    return table.select(
-        "year", "driver_id", F.col("points").cast("double"), F.col("wins").cast("long"),
-        F.rank().over(w).cast("int").alias("place"),
+    ranked = rank_by(table, [F.desc("points"), F.desc("wins")], ["points", "wins"], "place", group=["year"])
+    return ranked.select(
+        "year", "driver_id", F.col("points").cast("double"), F.col("wins").cast("long"), "place",
     )
 
 

@@ -133,7 +133,9 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, holdout_every: int =
 
     The prediction is the median of the same car's training laps within two
     laps either side; without such laps it falls back to the car's median
-    in that race, then the race's median, then the circuit's median.  Laps
+    in that race, then the race's median, then the circuit's approximate
+    median (a mergeable sketch, since one circuit can hold any share of all
+    laps).  Laps
     two either side are found by an equi-join on generated lap numbers, not
     by pairing every lap of a car with every other.
     """
@@ -154,7 +156,8 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, holdout_every: int =
     car = train.groupBy("race_id", "driver_id").agg(F.median("miliseconds").alias("car"))
     race = train.groupBy("race_id").agg(F.median("miliseconds").alias("race"))
     circuit_of = races.select(F.col("id").alias("race_id"), "circuit_id")
-    circuit = train.join(circuit_of, "race_id").groupBy("circuit_id").agg(F.median("miliseconds").alias("circuit"))
+    circuit = train.join(circuit_of, "race_id").groupBy("circuit_id").agg(
+        F.percentile_approx("miliseconds", 0.5, 10_000).alias("circuit"))
     predicted = (
         test.join(near, ["race_id", "driver_id", "lap"], "left")
         .join(car, ["race_id", "driver_id"], "left")
@@ -183,7 +186,8 @@ def driver_clusters(results: DataFrame, lap_times: DataFrame, k: int = 4, seed:
 
     Per driver: starts (log), win, podium, finish and points-per-start
     rates, mean places gained, and median lap pace relative to each race's
-    median lap.
+    median lap (a sketch per driver, so a driver in most races is not held
+    whole in one task).
     """
     res = distinct_rows(results)
     career = res.groupBy("driver_id").agg(
@@ -199,7 +203,7 @@ def driver_clusters(results: DataFrame, lap_times: DataFrame, k: int = 4, seed:
     pace = (
         timed.groupBy("race_id", "driver_id").agg(F.median("miliseconds").alias("cm"))
         .join(race_median, "race_id")
-        .groupBy("driver_id").agg(F.median(F.col("cm") / F.col("rm")).alias("pace"))
+        .groupBy("driver_id").agg(F.percentile_approx(F.col("cm") / F.col("rm"), 0.5, 10_000).alias("pace"))
     )
     feats = career.join(pace, "driver_id", "left").select(
         "driver_id", F.log1p("starts").alias("log_starts"),

@@ -148,23 +148,29 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per child table, the rows with at least one dangling declared reference."""
+    """Per child table, the rows with at least one dangling declared reference.
+
+    Child rows are first counted per combination of their reference values
+    (map-side combined), so a value held by a third of the rows is one row
+    by the time it meets the parent keys.
+    """
     frames = []
     for child in sorted({e.child for e in EDGES}):
         if child not in tables:
             continue
-        df = tables[child]
+        edges = [e for e in EDGES if e.child == child and e.parent in tables]
+        refs = sorted({e.column for e in edges})
+        combos = tables[child].groupBy(*refs).agg(F.count(F.lit(1)).alias("_rows"))
         flags = []
-        for i, e in enumerate(x for x in EDGES if x.child == child):
-            parents = tables.get(e.parent)
-            if parents is None:
-                continue
+        for i, e in enumerate(edges):
             flag = f"_ok{i}"
-            known = parents.select(F.col(e.parent_column).alias(e.column)).distinct().withColumn(flag, F.lit(True))
-            df = df.join(known, e.column, "left")
+            known = tables[e.parent].select(F.col(e.parent_column).alias(e.column)).distinct().withColumn(flag, F.lit(True))
+            combos = combos.join(known, e.column, "left")
             flags.append(F.col(e.column).isNotNull() & F.col(flag).isNull())
         orphan = reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
-        frames.append(df.agg(F.lit(child).alias("table_name"), F.count_if(orphan).cast("long").alias("orphan_rows")))
+        frames.append(combos.agg(F.lit(child).alias("table_name"),
+                                 F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long")
+                                 .alias("orphan_rows")))
     return _union(frames)
 
 
