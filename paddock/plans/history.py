@@ -440,7 +440,7 @@ def modern_points_rescore_job(spark: SparkSession, folder: str) -> DataFrame:
     return modern_points_rescore(Tables(spark, folder).results)
 
 
-# ---------------------------------------------------------- oracle SQL
+# ----------------------------------------------- results stated in SQL
 # DuckDB SQL over views named like the tables.
 
 DRIVER_CAREERS_SQL = """

@@ -242,7 +242,7 @@ def timing_text_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return timing_text_check(t.lap_times, t.pit_stops)
 
 
-# ---------------------------------------------------------- oracle SQL
+# ----------------------------------------------- results stated in SQL
 # DuckDB SQL over views named like the tables.
 
 FASTEST_LAPS_SQL = """

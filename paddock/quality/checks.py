@@ -306,7 +306,7 @@ def dedupe_lap_times_job(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_lap_times(Tables(spark, folder).lap_times)
 
 
-# ---------------------------------------------------------- oracle SQL
+# ----------------------------------------------- results stated in SQL
 # DuckDB SQL over views named like the tables.
 
 _TOKENS_SQL = ("'\\N', '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
