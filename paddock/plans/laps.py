@@ -196,6 +196,49 @@ def timing_text_check(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def qualifying_race_pace(qualifying: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Per car and race: best qualifying time against the car's median race lap.
+
+    A ratio near 1 means the car kept its one-lap pace over the race.  Only
+    cars with a readable qualifying time and at least one timed lap appear.
+    """
+    best = F.least(timing_text_ms("q1"), timing_text_ms("q2"), timing_text_ms("q3"))
+    quali = (
+        qualifying.select("race_id", "driver_id", best.alias("b"))
+        .groupBy("race_id", "driver_id").agg(F.min("b").alias("quali_ms"))
+        .filter(F.col("quali_ms").isNotNull())
+    )
+    race = (
+        distinct_rows(lap_times).filter(F.col("miliseconds").isNotNull())
+        .groupBy("race_id", "driver_id").agg(F.median("miliseconds").cast("double").alias("race_median_ms"))
+    )
+    return quali.join(race, ["race_id", "driver_id"]).select(
+        "race_id", "driver_id", "quali_ms", "race_median_ms",
+        (F.col("race_median_ms") / F.col("quali_ms")).alias("pace_ratio"))
+
+
+def pit_stop_time_lost(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Time each stop cost on its in-lap, against the car's median lap of the race.
+
+    The in-lap is the lap the stop was made on; its time is the smallest of
+    the car's rows for that lap.  Stops without a timed in-lap are left out.
+    """
+    stops = (
+        distinct_rows(pit_stops.select("race_id", "driver_id", "stop", "lap"))
+        .filter(F.col("lap").isNotNull() & (F.col("lap") == F.floor("lap")))
+        .withColumn("lap_no", F.col("lap").cast("int"))
+    )
+    laps = distinct_rows(lap_times).filter(F.col("miliseconds").isNotNull())
+    lap_ms = laps.groupBy("race_id", "driver_id", F.col("lap").alias("lap_no")).agg(F.min("miliseconds").alias("lap_ms"))
+    medians = laps.groupBy("race_id", "driver_id").agg(F.median("miliseconds").cast("double").alias("median_ms"))
+    return (
+        stops.join(lap_ms, ["race_id", "driver_id", "lap_no"])
+        .join(medians, ["race_id", "driver_id"])
+        .select("race_id", "driver_id", "stop", "lap", "lap_ms", "median_ms",
+                (F.col("lap_ms") - F.col("median_ms")).alias("time_lost_ms"))
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -237,6 +280,16 @@ def pole_margins_job(spark: SparkSession, folder: str) -> DataFrame:
     return pole_margins(Tables(spark, folder).qualifying)
 
 
+def qualifying_race_pace_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return qualifying_race_pace(t.qualifying, t.lap_times)
+
+
+def pit_stop_time_lost_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return pit_stop_time_lost(t.pit_stops, t.lap_times)
+
+
 def timing_text_check_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return timing_text_check(t.lap_times, t.pit_stops)
@@ -350,3 +403,25 @@ SELECT 'pit_stops', CAST(count(*) AS BIGINT),
        OR ({_PARSE_DUCKDB.format(c='duration')}) <> miliseconds, false)) AS BIGINT)
 FROM pit_stops
 """
+
+QUALIFYING_RACE_PACE_SQL = f"""
+WITH q AS (
+  SELECT race_id, driver_id, min(least({_PARSE_DUCKDB.format(c='q1')}, {_PARSE_DUCKDB.format(c='q2')},
+                                       {_PARSE_DUCKDB.format(c='q3')})) AS quali_ms
+  FROM qualifying GROUP BY 1, 2),
+r AS (SELECT race_id, driver_id, median(miliseconds) AS race_median_ms
+      FROM (SELECT DISTINCT * FROM lap_times) WHERE miliseconds IS NOT NULL GROUP BY 1, 2)
+SELECT q.race_id, q.driver_id, q.quali_ms, r.race_median_ms, r.race_median_ms / q.quali_ms AS pace_ratio
+FROM q JOIN r ON q.race_id = r.race_id AND q.driver_id = r.driver_id
+WHERE q.quali_ms IS NOT NULL
+"""
+
+PIT_STOP_TIME_LOST_SQL = """
+WITH s AS (SELECT DISTINCT race_id, driver_id, stop, lap FROM pit_stops WHERE lap IS NOT NULL AND lap = floor(lap)),
+l AS (SELECT * FROM (SELECT DISTINCT * FROM lap_times) WHERE miliseconds IS NOT NULL),
+lm AS (SELECT race_id, driver_id, lap, min(miliseconds) AS lap_ms FROM l GROUP BY 1, 2, 3),
+m AS (SELECT race_id, driver_id, median(miliseconds) AS median_ms FROM l GROUP BY 1, 2)
+SELECT s.race_id, s.driver_id, s.stop, s.lap, lm.lap_ms, m.median_ms, lm.lap_ms - m.median_ms AS time_lost_ms
+FROM s JOIN lm ON s.race_id = lm.race_id AND s.driver_id = lm.driver_id AND CAST(s.lap AS INTEGER) = lm.lap
+JOIN m ON s.race_id = m.race_id AND s.driver_id = m.driver_id
+"""

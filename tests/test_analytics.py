@@ -32,6 +32,8 @@ CASES = [
     (L.circuit_lap_records_job, L.CIRCUIT_LAP_RECORDS_SQL),
     (L.pole_margins_job, L.POLE_MARGINS_SQL),
     (L.timing_text_check_job, L.TIMING_TEXT_CHECK_SQL),
+    (L.qualifying_race_pace_job, L.QUALIFYING_RACE_PACE_SQL),
+    (L.pit_stop_time_lost_job, L.PIT_STOP_TIME_LOST_SQL),
 ]
 
 
