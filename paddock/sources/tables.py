@@ -62,7 +62,35 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
-    def register_views(self, names=None) -> None:
-        """Expose tables to ``spark.sql`` under their own names."""
-        for name in names or [n for n in TABLES if path_exists(self.spark, table_path(self.folder, n, self.spark))]:
+    def present(self) -> list[str]:
+        return [n for n in TABLES if path_exists(self.spark, table_path(self.folder, n, self.spark))]
+
+    def register_views(self, names=None, database: str | None = "f1") -> None:
+        """Expose tables to ``spark.sql`` under their own names.
+
+        With ``database`` set, they are also catalog tables ``<database>.<name>``
+        (external Parquet tables over the stored files), so SQL that names
+        tables with their schema, such as ``f1.results``, runs unchanged.
+        """
+        names = names or self.present()
+        for name in names:
             self[name].createOrReplaceTempView(name)
+        if database:
+            register_catalog_tables(self.spark, self.folder, names, database)
+
+
+def register_catalog_tables(spark: SparkSession, folder: str, names, database: str = "f1") -> None:
+    """Catalog entries ``<database>.<table>`` pointing at the stored Parquet files.
+
+    The database itself is placed in the shared work folder; dropping and
+    re-creating an entry touches only catalog metadata, never the files.
+    """
+    from paddock.session import shared_dir
+
+    if not spark.catalog.databaseExists(database):
+        location = os.path.join(shared_dir(spark), f"catalog-{database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    for name in names:
+        path = table_path(folder, name, spark)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")

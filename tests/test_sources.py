@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import pytest
+from conftest import data_dir, duck
 from pyspark.sql import functions as F
 
 from paddock.load.loader import create_tables, load_archive, merge_upsert, read_stored
@@ -155,3 +156,26 @@ def test_merge_upsert_is_idempotent(spark):
     assert got == {2: (1.0, "keep"), 3: (9.0, "insert"), 4: (5.0, "update"), 6: (3.0, "same")}
     twice = merge_upsert(once.drop("action"), snap)
     assert sorted((r.id, r.points) for r in twice.collect()) == sorted((k, v[0]) for k, v in got.items())
+
+
+def test_schema_qualified_sql_runs_unchanged(spark):
+    from paddock.plans.report_sql import sql_report
+
+    folder = data_dir("sf0.001")
+    # A report written the way the source system's SQL files are written:
+    # schema-qualified tables, :: casts and day extraction from an interval.
+    text = """
+        SELECT drivers.forename, drivers.surname, count(DISTINCT races.id) AS n_races
+        FROM f1.results
+        JOIN f1.races ON results.race_id = races.id
+        JOIN f1.drivers ON results.driver_id = drivers.id
+        WHERE extract(day FROM TIMESTAMP '2025-01-01 00:00:00'::timestamp - races.date::timestamp) / 365 <= 5
+        GROUP BY 1, 2
+    """
+    got = {(r.forename, r.surname): r.n_races for r in sql_report(spark, folder, text).collect()}
+    con = duck(folder)
+    want = dict(((f, s), n) for f, s, n in con.execute("""
+        SELECT d.forename, d.surname, count(DISTINCT ra.id) FROM results r JOIN races ra ON r.race_id = ra.id
+        JOIN drivers d ON r.driver_id = d.id
+        WHERE ra.date > TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 1826 DAY GROUP BY 1, 2""").fetchall())
+    assert got == want
