@@ -92,5 +92,10 @@ def register_catalog_tables(spark: SparkSession, folder: str, names, database: s
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in names:
         path = table_path(folder, name, spark)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            kind = spark.catalog.getTable(qualified).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{qualified} is a {kind.lower()} table; it is left as it is")
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+        spark.catalog.createTable(qualified, path=path, source="parquet")
