@@ -13,7 +13,7 @@ lost executor only recomputes one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.rows import distinct_rows
@@ -56,13 +56,18 @@ def teammate_components(results: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         lab = _maybe_broadcast(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), n)
         via_edges = both.join(lab, "b").groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl"))
-        step = labels.join(via_edges, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        step = labels.join(via_edges, "v", "left").select(
+            "v", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         hop = _maybe_broadcast(step.select(F.col("v").alias("label"), F.col("label").alias("hop")), n)
-        jumped = step.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
+        watch = Observation()
+        jumped = (
+            step.join(hop, "label", "left")
+            .select("v", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+            .checkpoint()
+        )
+        labels = jumped.select("v", "label")
+        if watch.get["changed"] == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
@@ -113,17 +118,20 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
                         - F.coalesce(F.sum("x").over(behind_own), F.lit(0.0)))
             .groupBy("driver_id").agg(F.sum("inflow").alias("inflow"))
         )
+        # The round's change and the next dangling mass are observed while
+        # the new scores are checkpointed, so a round is a single job.
+        watch = Observation()
         new = (
             scores.join(flows, "driver_id", "left")
             .select("driver_id", "out", "s",
                     (F.lit((1 - damping) / n) + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
                     .alias("s_new"))
+            .observe(watch,
+                     F.sum(F.abs(F.col("s_new") - F.col("s"))).alias("delta"),
+                     F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("s_new"))), F.lit(0.0)).alias("dangling"))
             .checkpoint()
         )
-        stats = new.agg(
-            F.sum(F.abs(F.col("s_new") - F.col("s"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("s_new"))), F.lit(0.0)).alias("dangling"),
-        ).first()
+        stats = watch.get
         dangling = stats["dangling"]
         scores = new.select("driver_id", "out", F.col("s_new").alias("s"))
         if stats["delta"] < tol:
@@ -163,21 +171,31 @@ def driver_strength(results: DataFrame, rounds: int = 50, tol: float = 1e-6) ->
         F.count(F.lit(1)).alias("races"))
     nd = wins.count()
     gamma = wins.select("driver_id", "w", "races", F.lit(1.0).alias("g")).checkpoint()
-    rest = Window.partitionBy("race_id").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = Window.partitionBy("race_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    for i in range(rounds):
+    # One ascending order per race serves every window below, so a round
+    # sorts each race once: the strength still unplaced at a place is the
+    # race total less the strength placed before it.
+    ordered = Window.partitionBy("race_id").orderBy("place")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(rounds):
         g = _maybe_broadcast(gamma.select("driver_id", "g"), nd)
-        stage = cars.join(g, "driver_id").withColumn("remaining", F.sum("g").over(rest))
+        stage = cars.join(g, "driver_id").withColumn(
+            "remaining", F.sum("g").over(whole) - F.coalesce(F.sum("g").over(before), F.lit(0.0)))
         stage = stage.withColumn("inv", F.when(F.col("place") < F.col("n"), 1.0 / F.col("remaining")).otherwise(0.0))
         denom = stage.withColumn("d", F.sum("inv").over(upto)).groupBy("driver_id").agg(F.sum("d").alias("d"))
-        updated = gamma.join(denom, "driver_id", "left").select(
-            "driver_id", "w", "races", F.col("g").alias("g_old"),
-            ((F.col("w") + 1) / (F.coalesce("d", F.lit(0.0)) + 2.0 / (F.col("g") + 1.0))).alias("g")).checkpoint()
+        watch = Observation()
+        updated = (
+            gamma.join(denom, "driver_id", "left")
+            .select("driver_id", "w", "races", F.col("g").alias("g_old"),
+                    ((F.col("w") + 1) / (F.coalesce("d", F.lit(0.0)) + 2.0 / (F.col("g") + 1.0))).alias("g"))
+            .observe(watch, F.max(F.abs(F.col("g") / F.col("g_old") - 1.0)).alias("change"))
+            .checkpoint()
+        )
         gamma = updated.drop("g_old")
-        if (i + 1) % 10 == 0:
-            change = updated.agg(F.max(F.abs(F.col("g") / F.col("g_old") - 1.0))).first()[0]
-            if change is None or change < tol:
-                break
+        change = watch.get["change"]
+        if change is None or change < tol:
+            break
     mean_log = gamma.agg(F.avg(F.log("g"))).first()[0] or 0.0
     gamma = gamma.select("driver_id", "w", "races", (F.col("g") / F.exp(F.lit(mean_log))).alias("g"))
     return gamma.select("driver_id", F.col("g").alias("strength"), F.log("g").alias("log_strength"),

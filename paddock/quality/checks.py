@@ -206,16 +206,17 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
         F.sum(F.when(F.col("tok"), F.col("n")).otherwise(0)).alias("null_tokens"),
         F.count("v").alias("distinct_values"),
     )
-    names = F.array(*[F.lit(f.name) for f in fields])
-    return per_column.select(
-        F.lit(name).alias("table_name"), F.element_at(names, F.col("i") + 1).alias("column_name"),
-        *[F.col(c).cast("long").alias(c) for c in ("n_rows", "nulls", "null_tokens", "distinct_values")])
+    columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
+    return columns.join(per_column, "i", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("n_rows", "nulls", "null_tokens", "distinct_values")])
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, null tokens and exact distinct values of every column of every table.
 
-    An empty table has no cells, so it yields no rows.
+    An empty table still gets one row per column, with zero counts.
     """
     frames = [profile_table(df, name) for name, df in tables.items()]
     return reduce(lambda a, b: a.union(b), frames)

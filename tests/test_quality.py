@@ -52,3 +52,12 @@ def test_dedupe_law(spark):
     rows = C.dedupe_lap_times_job(spark, data_dir("sf0.001")).collect()
     keys = [(r.race_id, r.driver_id, r.lap) for r in rows if not r.conflict and r.lap is not None]
     assert len(keys) == len(set(keys))
+
+
+def test_profile_of_empty_table(spark):
+    from paddock.schema import TABLES
+
+    empty = spark.createDataFrame([], TABLES["races"].schema)
+    rows = C.table_profile({"races": empty}).collect()
+    assert len(rows) == len(TABLES["races"].columns)
+    assert all((r.n_rows, r.nulls, r.null_tokens, r.distinct_values) == (0, 0, 0, 0) for r in rows)
