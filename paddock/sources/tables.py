@@ -99,3 +99,18 @@ def register_catalog_tables(spark: SparkSession, folder: str, names, database: s
                 raise ValueError(f"{qualified} is a {kind.lower()} table; it is left as it is")
             spark.sql(f"DROP TABLE `{database}`.`{name}`")
         spark.catalog.createTable(qualified, path=path, source="parquet")
+
+
+def table_scan(spark: SparkSession, folder: str, name: str, database: str = "f1") -> DataFrame:
+    """A stored table read through its schema-qualified catalog name, ``<database>.<name>``."""
+    Tables(spark, folder).register_views([name], database)
+    return spark.table(f"{database}.{name}")
+
+
+def results_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The results table as ``f1.results``."""
+    return table_scan(spark, folder, "results")
+
+
+# The table read back by ``results_scan_job``, stated in DuckDB SQL.
+RESULTS_SCAN_SQL = "SELECT * FROM results"

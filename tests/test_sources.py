@@ -179,3 +179,13 @@ def test_schema_qualified_sql_runs_unchanged(spark):
         JOIN drivers d ON r.driver_id = d.id
         WHERE ra.date > TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 1826 DAY GROUP BY 1, 2""").fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_table_scan_reads_catalog_table(spark, scale):
+    from conftest import assert_matches_sql
+
+    from paddock.sources.tables import RESULTS_SCAN_SQL, results_scan_job
+
+    folder = data_dir(scale)
+    assert_matches_sql(results_scan_job(spark, folder), folder, RESULTS_SCAN_SQL)
