@@ -83,18 +83,3 @@ def recent_race(date_col, as_of: str, years: int = 5) -> Column:
     """
     bound = ts_ntz(as_of) - F.make_dt_interval(F.lit(365 * years + 1))
     return col_(date_col) > bound
-
-
-def whole_to_long(text) -> Column:
-    """Text holding a whole number, or a decimal rounded half away from zero."""
-    return F.round(F.expr(f"try_cast({_sql(text)} as decimal(38, 6))"), 0).cast("long")
-
-
-def _sql(c) -> str:
-    return f"`{c}`" if isinstance(c, str) else str(c)
-
-
-def nulls_last_key(c) -> Column:
-    """Sort key that orders NULL after every value when ascending."""
-    c = col_(c)
-    return F.struct(c.isNull().alias("missing"), c.alias("value"))
