@@ -189,3 +189,11 @@ def test_table_scan_reads_catalog_table(spark, scale):
 
     folder = data_dir(scale)
     assert_matches_sql(results_scan_job(spark, folder), folder, RESULTS_SCAN_SQL)
+
+
+def test_load_of_tables_absent_from_archive(spark, scratch):
+    path = _zip(os.path.join(scratch, "x.zip"), {"races.csv": "id,year,round,circuit_id,name,date\n"})
+    out = load_archive(spark, path, os.path.join(scratch, "wh"), tables=["drivers"])
+    assert out.count() == 0
+    header_only = {r.table_name: r for r in load_archive(spark, path, os.path.join(scratch, "wh2")).collect()}
+    assert (header_only["races"].rows_read, header_only["races"].loaded) == (0, True)
