@@ -128,6 +128,22 @@ def _reconcile(standings: DataFrame, facts: DataFrame, races: DataFrame, key: st
     )
 
 
+def constructor_season_standings(constructor_results, races) -> DataFrame:
+    """Constructors' championship table of every season from team results.
+
+    Points are the season's sum over distinct team result rows (a missing
+    points value counts as 0); equal points share a place.
+    """
+    table = (
+        distinct_rows(constructor_results)
+        .join(_race_dates(races).select("race_id", "year"), "race_id")
+        .groupBy("year", "constructor_id")
+        .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+    )
+    ranked = rank_by(table, [F.desc("points")], ["points"], "place", group=["year"])
+    return ranked.select("year", "constructor_id", F.col("points").cast("double"), "place")
+
+
 def standings_reconciliation(driver_standings, results, races) -> DataFrame:
     """Published drivers' standings whose season-to-date points differ from race results."""
     return _reconcile(driver_standings, results, races, "driver_id")
@@ -389,6 +405,11 @@ def standings_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return standings_reconciliation(t.driver_standings, t.results, t.races)
 
 
+def constructor_season_standings_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return constructor_season_standings(t.constructor_results, t.races)
+
+
 def constructor_standings_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return constructor_standings_reconciliation(t.constructor_standings, t.constructor_results, t.races)
@@ -487,6 +508,15 @@ x AS (
 SELECT * FROM x WHERE abs(stored_points - derived_points) > 1e-9
 """
 
+CONSTRUCTOR_SEASON_STANDINGS_SQL = """
+WITH t AS (
+  SELECT ra.year, r.constructor_id, coalesce(sum(r.points), 0.0) AS points
+  FROM (SELECT DISTINCT * FROM constructor_results) r JOIN races ra ON r.race_id = ra.id GROUP BY 1, 2)
+SELECT year, constructor_id, points,
+  CAST(rank() OVER (PARTITION BY year ORDER BY points DESC) AS INTEGER) AS place
+FROM t
+"""
+
 CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL = """
 WITH rd AS (SELECT id, year, date FROM races WHERE date IS NOT NULL),
 r AS (SELECT DISTINCT * FROM constructor_results),

@@ -12,6 +12,7 @@ CASES = [
     (H.season_standings_job, H.SEASON_STANDINGS_SQL),
     (H.standings_reconciliation_job, H.STANDINGS_RECONCILIATION_SQL),
     (H.constructor_standings_reconciliation_job, H.CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL),
+    (H.constructor_season_standings_job, H.CONSTRUCTOR_SEASON_STANDINGS_SQL),
     (H.positions_gained_job, H.POSITIONS_GAINED_SQL),
     (H.teammate_battles_job, H.TEAMMATE_BATTLES_SQL),
     (H.retirement_rates_job, H.RETIREMENT_RATES_SQL),
