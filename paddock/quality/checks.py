@@ -182,46 +182,46 @@ def _profile_value(f: T.StructField) -> F.Column:
     return c.cast("string")
 
 
-def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """Rows, NULLs, null tokens and exact distinct values of every column of one table.
-
-    Each row is unpivoted into (column, value) cells; cells are counted per
-    distinct value with map-side combining, then per column.  The plan stays
-    the same small size however many columns the table has.
-    """
-    fields = df.schema.fields
-    cells = F.explode(F.array(*[
+def _cells(df: DataFrame, t: int) -> DataFrame:
+    """Every value of ``df`` as a (table, column, text, is-token) cell."""
+    return df.select(F.explode(F.array(*[
         F.struct(
+            F.lit(t).alias("t"),
             F.lit(i).alias("i"),
             _profile_value(f).alias("v"),
             (is_null_token(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(False)).alias("tok"),
         )
-        for i, f in enumerate(fields)
-    ])).alias("cell")
-    per_value = df.select(cells).groupBy("cell.i", "cell.v").agg(
-        F.count(F.lit(1)).alias("n"), F.max("cell.tok").alias("tok"))
-    per_column = per_value.groupBy("i").agg(
+        for i, f in enumerate(df.schema.fields)
+    ])).alias("cell")).select("cell.*")
+
+
+def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, null tokens and exact distinct values of every column of every table.
+
+    All tables are unpivoted into (table, column, value) cells and counted
+    together: once per distinct value with map-side combining, then per
+    column, so the plan is two aggregations whatever the number of tables
+    and columns.  An empty table still gets one row per column with zeros.
+    """
+    items = list(tables.items())
+    cells = reduce(lambda a, b: a.union(b), [_cells(df, t) for t, (_, df) in enumerate(items)])
+    per_value = cells.groupBy("t", "i", "v").agg(F.count(F.lit(1)).alias("n"), F.max("tok").alias("tok"))
+    per_column = per_value.groupBy("t", "i").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("tok"), F.col("n")).otherwise(0)).alias("null_tokens"),
         F.count("v").alias("distinct_values"),
     )
-    columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
-    return columns.join(per_column, "i", "left").select(
-        F.lit(name).alias("table_name"), "column_name",
+    spark = items[0][1].sparkSession
+    columns = spark.createDataFrame(
+        [(t, i, name, f.name) for t, (name, df) in enumerate(items) for i, f in enumerate(df.schema.fields)],
+        "t int, i int, table_name string, column_name string")
+    return columns.join(per_column, ["t", "i"], "left").select(
+        "table_name", "column_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("n_rows", "nulls", "null_tokens", "distinct_values")])
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, null tokens and exact distinct values of every column of every table.
-
-    An empty table still gets one row per column, with zero counts.
-    """
-    frames = [profile_table(df, name) for name, df in tables.items()]
-    return reduce(lambda a, b: a.union(b), frames)
-
-
 def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table, repeated rows included; an empty table gives 0."""
     return _union([df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("n_rows"))
