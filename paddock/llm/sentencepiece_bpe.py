@@ -16,7 +16,9 @@ from paddock.llm.common import ranges, read_table
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+#: Characters after which a batch's remaining texts wait for the next merge rounds.
+ROUND_CHARS = 500_000
 
 
 class MergeTable:
@@ -97,8 +99,11 @@ class MergeTable:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the end id last."""
-        if not texts:
-            return []
+        part = np.cumsum([len(t) for t in texts]) // ROUND_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return [ids for at, to in zip(cuts, cuts[1:]) if to > at for ids in self._encode(texts[at:to])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         known, numbers, sizes = self.known, [], []
