@@ -73,3 +73,25 @@ def whole_groups(batches: Iterator, key: str) -> Iterator:
             held = held.iloc[cut:].reset_index(drop=True)
     if held is not None:
         yield held
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running_sum(numbers: Column, block: int = 256) -> Column:
+    """Sums of the first 1, 2, ... elements of an array<long>.
+
+    Adds up whole blocks first, so a long array costs its length times
+    ``block`` and not its square.
+    """
+    add = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda x, y: x + y)
+    places = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def with_blocks(a):
+        sums = F.transform(places(F.ceil(F.size(a) / block).cast("int")), lambda i: add(F.slice(a, i * block + 1, F.lit(block))))
+        return let(sums, lambda s: let(F.transform(s, lambda _, i: add(F.slice(s, F.lit(1), i))), lambda before: F.transform(
+            a, lambda _, i: F.get(before, F.floor(i / block).cast("int")) + add(F.slice(a, F.floor(i / block).cast("int") * block + 1, i % block + 1)))))
+
+    return let(numbers, with_blocks)

@@ -106,17 +106,18 @@ class MergeTable:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        known, numbers, sizes = self.known, [], []
+        known, words, sizes = self.known, [], []
         for text in texts:
-            words = self.words(text)
-            numbers += [known.setdefault(w, len(known)) for w in words]
-            numbers.append(0)
-            sizes.append(len(words) + 1)
-        new = list(known)[len(self.count):]
+            own = self.words(text)
+            words += own
+            words.append(None)
+            sizes.append(len(own) + 1)
+        new = list(set(words).difference(known))
         if new:
+            known.update(zip(new, range(len(known), len(known) + len(new))))
             ids, lengths = self.encode_words(new)
             self.flat, self.count = np.concatenate([self.flat, ids]), np.concatenate([self.count, lengths])
-        numbers = np.array(numbers, np.int64)
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         count = self.count[numbers]
         ids = self.flat[ranges((np.cumsum(self.count) - self.count)[numbers], count)]
         return np.split(ids, np.cumsum(count)[np.cumsum(sizes)[:-1] - 1])
@@ -188,17 +189,19 @@ class MergeTable:
             symbol[outside] = self.byte_ids[raw]
         return symbol.astype(np.int32), np.bincount(word, minlength=n_words)
 
-    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
-        """Text of each of the id lists that stand in ``ids`` one after another."""
-        start, length = self.text_start[ids], self.text_length[ids]
-        raw = self.text_bytes[ranges(start, length)]
-        ends = np.cumsum(np.r_[0, length])[np.cumsum(np.r_[0, lengths])]
-        whole = raw.tobytes()
-        texts = []
-        for at, to in zip(ends[:-1], ends[1:]):
-            at += whole[at:at + 1] == b" "  # the space that encoding put in front
-            texts.append(whole[at:to].decode("utf-8", "replace"))
-        return texts
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """Text of each list of ids."""
+        part = np.cumsum([len(x) for x in ids]) // ROUND_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ids)]
+        return [text for at, to in zip(cuts, cuts[1:]) if to > at for text in self._decode(ids[at:to])]
+
+    def _decode(self, ids: list[np.ndarray]) -> list[str]:
+        every = np.concatenate(ids).astype(np.int64)
+        length = self.text_length[every]
+        raw = self.text_bytes[ranges(self.text_start[every], length)].tobytes()
+        ends = np.cumsum(np.r_[0, length])[np.cumsum([0, *map(len, ids)])].tolist()
+        # without the space that encoding put in front
+        return [raw[at + (raw[at:at + 1] == b" "):to].decode("utf-8", "replace") for at, to in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -234,10 +237,7 @@ def decode(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded
 
     @F.pandas_udf("string")
     def to_text(lists: pd.Series) -> pd.Series:
-        if lists.empty:
-            return pd.Series([], dtype=object)
-        arrays = [np.zeros(0, np.int64) if x is None else x for x in lists]
-        texts = merge_table(model).decode(np.concatenate(arrays).astype(np.int64), np.array([len(a) for a in arrays]))
+        texts = merge_table(model).decode([np.zeros(0, np.int32) if x is None else x for x in lists])
         return pd.Series([None if x is None else t for t, x in zip(texts, lists)], dtype=object)
 
     return docs.withColumn(text, to_text(F.col(ids)))
