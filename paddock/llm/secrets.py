@@ -123,6 +123,19 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = 20.0) -> D
     return docs.withColumns({"known": known_spans(text), "random": F.coalesce(random, F.array().cast(EMPTY_SPANS))})
 
 
+def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
+    """``text`` with each span of ``found``, sorted by start, replaced; spans that overlap give one mask."""
+    def pieces(s: Column) -> Column:
+        # what each span leaves between itself and the furthest end before it
+        ends = F.transform(s, lambda x, i: F.coalesce(F.array_max(F.transform(F.slice(s, F.lit(1), i), lambda y: y.end)), F.lit(0).cast("long")))
+        return let(ends, lambda e: F.concat(
+            F.array_join(F.transform(s, lambda x, i: F.when(
+                (x.start >= F.get(e, i)) & ((i == 0) | (x.start > 0)),
+                F.concat(F.substr(text, (F.get(e, i) + 1).cast("int"), (x.start - F.get(e, i)).cast("int")), F.lit(mask))).otherwise("")), ""),
+            F.substr(text, (F.array_max(F.transform(s, lambda x: x.end)) + 1).cast("int"))))
+    return F.when(F.size(found) == 0, text).otherwise(let(found, pieces))
+
+
 def written(found: Column) -> Column:
     """kind:start:end of each span, comma-joined."""
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
