@@ -14,8 +14,8 @@ from paddock.llm.common import read_table, stored, text_key
 
 #: Bytes that are hashed together to find a window's anchor.
 ANCHOR = 16
-#: Bytes of pieces that a task sorts at a time.
-SORTED_BYTES = 4_000_000
+#: Bytes of pieces that a task sorts at a time; a larger group of one anchor is sorted whole.
+SORTED_BYTES = 2_000_000
 
 
 def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     at = np.arange(n)
     kind = at % 3
     third = at[kind == 0]
-    order_third = third[np.lexsort((rank[third + 1], padded[third]))]
+    order_third = third[_order([padded[third], rank[third + 1]])]
     order_sample = sample[np.argsort(names, kind="stable")]
     order_sample = order_sample[order_sample < n]
     place = _merge(padded, rank, order_sample, order_third)
@@ -55,9 +55,20 @@ def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     return order, final
 
 
+def _order(columns: list[np.ndarray]) -> np.ndarray:
+    """Order of the rows, by one packed number for each where they fit."""
+    bits = [int(c.max()).bit_length() for c in columns]
+    if sum(bits) > 63:
+        return np.lexsort(columns[::-1])
+    packed = columns[0]
+    for c, width in zip(columns[1:], bits[1:]):
+        packed = packed << width | c
+    return np.argsort(packed)
+
+
 def _names(columns: list[np.ndarray]) -> np.ndarray:
     """Numbers from 1 in the order of the rows; equal rows get equal ones."""
-    order = np.lexsort(columns[::-1])
+    order = _order(columns)
     new = np.zeros(len(order), bool)
     for c in columns:
         c = c[order]
@@ -121,8 +132,8 @@ def _equal_prefix(text, a, b, length) -> np.ndarray:
     return same
 
 
-def anchored_runs(data: bytes, length: int) -> pd.DataFrame:
-    """Cuts the starts of all ``length``-byte windows into runs with one anchor.
+def anchored_runs(data: bytes, length: int) -> dict[str, np.ndarray]:
+    """Cuts the starts of all ``length``-byte windows of a text that has one into runs with one anchor.
 
     A window's anchor is its smallest hash of ``ANCHOR`` bytes, so equal windows
     have equal anchors wherever they stand.  Gives for each run the anchor,
@@ -130,8 +141,6 @@ def anchored_runs(data: bytes, length: int) -> pd.DataFrame:
     whether the anchor stands more than once in the text.
     """
     width = length - ANCHOR + 1
-    if len(data) < length:
-        return pd.DataFrame({"anchor": [], "low": [], "high": [], "span": [], "again": []})
     raw = np.frombuffer(data, np.uint8)
     eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
     mixed = (eight[:-8] ^ (eight[:-8] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + eight[8:]
@@ -145,7 +154,7 @@ def anchored_runs(data: bytes, length: int) -> pd.DataFrame:
     values, counts = np.unique(mixed[most == mixed], return_counts=True)
     again = counts[np.searchsorted(values, least[cut])] > 1
     span = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(low.tolist(), high.tolist())), np.uint64, len(low))
-    return pd.DataFrame({"anchor": least[cut].view(np.int64), "low": low, "high": high, "span": span.view(np.int64), "again": again})
+    return {"anchor": least[cut].view(np.int64), "low": low, "high": high, "span": span.view(np.int64), "again": again}
 
 
 def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
@@ -178,16 +187,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data in zip(batch["key"], batch["data"]):
-                found = anchored_runs(data, length)
-                if len(found):
-                    yield found.assign(key=key)
+            parts = [anchored_runs(data, length) for data in batch["data"]]
+            columns = {name: np.concatenate([p[name] for p in parts]) for name in ("anchor", "low", "high", "span", "again")}
+            yield pd.DataFrame(columns).assign(key=np.repeat(batch["key"].to_numpy(), [len(p["low"]) for p in parts]))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]):
-                yield pd.DataFrame([(w["anchor"], key, w["low"], data[w["low"]:w["high"] + length]) for w in wanted],
-                                   columns=["anchor", "key", "low", "piece"])
+            rows = [(w["anchor"], key, w["low"], data[w["low"]:w["high"] + length])
+                    for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]) for w in wanted]
+            yield pd.DataFrame(rows, columns=["anchor", "key", "low", "piece"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
