@@ -34,8 +34,8 @@ def null_if_token(c) -> Column:
 
 
 # Timing text: "m:ss.fff" or "s.fff", read as whole milliseconds.
-_MIN_SEC = r"^(\d+):(\d{2})\.(\d{3})$"
-_SEC = r"^(\d+)\.(\d{3})$"
+_MIN_SEC = r"^(\d+):(\d{2})\.(\d{3})\z"
+_SEC = r"^(\d+)\.(\d{3})\z"
 
 
 def timing_text_ms(c) -> Column:

@@ -4,7 +4,8 @@ Lap rows are the largest table.  Per-race and per-circuit winners are found
 with map-side-combined aggregates (``first_by``) rather than windows, and
 lap rows are reduced to one row per race before meeting ``races``.  Windows
 are only used where the answer depends on a car's own lap sequence; those
-partitions are (race, car) and hold one car's laps of one race.
+partitions are (race, car) and hold one car's laps of one race.  Such jobs
+deal the laps out by race first, which serves every later step.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def race_lap_summary(lap_times: DataFrame) -> DataFrame:
     """
     ms = F.col("miliseconds")
     return (
-        distinct_rows(lap_times)
+        distinct_rows(lap_times.repartition("race_id"))
         .groupBy("race_id", "driver_id")
         .agg(
             F.size(F.collect_set("lap")).alias("n_laps"),
@@ -72,7 +73,7 @@ def stop_counts(pit_stops: DataFrame, races: DataFrame) -> DataFrame:
 def _car_laps(lap_times: DataFrame, value: str) -> DataFrame:
     """One row per (race, car, lap) with the smallest ``value`` of its distinct rows."""
     return (
-        distinct_rows(lap_times.filter(F.col("lap").isNotNull()))
+        distinct_rows(lap_times.filter(F.col("lap").isNotNull()).repartition("race_id"))
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min(value).alias(value))
     )
@@ -124,7 +125,7 @@ def slow_laps(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     """
     car = Window.partitionBy("race_id", "driver_id")
     return (
-        distinct_rows(lap_times)
+        distinct_rows(lap_times.repartition("race_id"))
         .withColumn("median_ms", F.median("miliseconds").over(car).cast("double"))
         .filter(F.col("miliseconds") > factor * F.col("median_ms"))
         .select("race_id", "driver_id", "lap", "miliseconds", "median_ms",

@@ -9,11 +9,12 @@ of the training set.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from paddock.functions.columns import ts_ntz
 from paddock.operators.rows import distinct_rows
 from paddock.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 PODIUM_CUTOFF = "2015-01-01 00:00:00"
 
 
@@ -111,15 +114,17 @@ PODIUM_INPUTS = ["grid", "pit_lane", "inv_grid", "log_grid", "quali", "no_quali"
 def podium_model(results, races, qualifying, cutoff: str = PODIUM_CUTOFF) -> tuple[DataFrame, float]:
     """Podium probability of every test-period starter, and the test ROC area.
 
-    A logistic regression is fitted on races before ``cutoff`` and scores
-    the races from ``cutoff`` on.
+    A logistic regression is fitted on races before ``cutoff``; its
+    coefficients score the races from ``cutoff`` on as a column expression.
     """
     feats = podium_features(results, races, qualifying, cutoff)
     assembler = VectorAssembler(inputCols=PODIUM_INPUTS, outputCol="features")
     train = assembler.transform(feats.filter("train"))
-    test = assembler.transform(feats.filter("not train"))
     model = LogisticRegression(maxIter=100, regParam=1e-4, labelCol="label").fit(train)
-    scored = model.transform(test).withColumn("p_podium", vector_to_array("probability")[1])
+    odds = F.lit(float(model.intercept))
+    for name, weight in zip(PODIUM_INPUTS, model.coefficients):
+        odds += float(weight) * F.col(name)
+    scored = feats.filter("not train").withColumn("p_podium", 1 / (1 + F.exp(-odds)))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_podium", labelCol="label",
                                         metricName="areaUnderROC").evaluate(scored)
     return scored.select("result_id", "race_id", "p_podium"), auc
@@ -223,7 +228,9 @@ def driver_clusters(results: DataFrame, lap_times: DataFrame, k: int = 4, seed:
 
 def podium_model_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return podium_model(t.results, t.races, t.qualifying)[0]
+    scored, area = podium_model(t.results, t.races, t.qualifying)
+    log.info("ROC area over the test period: %.3f", area)
+    return scored
 
 
 def lap_time_model_job(spark: SparkSession, folder: str) -> DataFrame:

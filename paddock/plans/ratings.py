@@ -13,6 +13,8 @@ lost executor only recomputes one round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,18 +22,20 @@ from paddock.operators.rows import distinct_rows
 from paddock.session import shared_dir
 from paddock.sources.tables import Tables
 
-# Broadcast the per-driver state only while it stays below this many rows.
-BROADCAST_ROWS = 2_000_000
+# An iterative job that hasn't settled after so many rounds has gone wrong.
+SAFETY_ROUNDS = 10_000
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def rounds(limit: int, what: str) -> Iterator[int]:
+    """Counts rounds for a loop that breaks once it has settled; raises after ``limit`` of them."""
+    yield from range(limit)
+    raise RuntimeError(f"{what} didn't settle within {limit} rounds")
 
 
 # ------------------------------------------------------ team-mate components
 
 
-def teammate_components(results: DataFrame, max_rounds: int = 100) -> DataFrame:
+def teammate_components(results: DataFrame, max_rounds: int = SAFETY_ROUNDS) -> DataFrame:
     """Connected communities of drivers who shared a team in a race.
 
     Each (race, team) links its drivers to the team's smallest driver id, an
@@ -52,13 +56,12 @@ def teammate_components(results: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = cars.select(F.col("driver_id").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    n = labels.count()
-    for _ in range(max_rounds):
-        lab = _maybe_broadcast(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), n)
+    for _ in rounds(max_rounds, "the team-mate components"):
+        lab = labels.select(F.col("v").alias("b"), F.col("label").alias("nl"))
         via_edges = both.join(lab, "b").groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl"))
         step = labels.join(via_edges, "v", "left").select(
             "v", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = _maybe_broadcast(step.select(F.col("v").alias("label"), F.col("label").alias("hop")), n)
+        hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
         watch = Observation()
         jumped = (
             step.join(hop, "label", "left")
@@ -82,7 +85,7 @@ def _finishes(results: DataFrame) -> DataFrame:
     return distinct_rows(results).select("race_id", "driver_id", "position_order")
 
 
-def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = SAFETY_ROUNDS) -> DataFrame:
     """PageRank where every finisher links to each other driver ahead of it in a race.
 
     Weights are one per pair of rows of different drivers, so a driver's
@@ -110,10 +113,10 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
     behind = race.orderBy(po).rangeBetween(1, Window.unboundedFollowing)
     behind_own = car.orderBy(po).rangeBetween(1, Window.unboundedFollowing)
     dangling = scores.filter(F.col("out") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    for _ in rounds(max_rounds, "the driver ranking"):
         share = scores.select("driver_id", F.when(F.col("out") > 0, F.col("s") / F.col("out")).otherwise(0.0).alias("x"))
         flows = (
-            rows.join(_maybe_broadcast(share, n), "driver_id")
+            rows.join(share, "driver_id")
             .withColumn("inflow", F.coalesce(F.sum("x").over(behind), F.lit(0.0))
                         - F.coalesce(F.sum("x").over(behind_own), F.lit(0.0)))
             .groupBy("driver_id").agg(F.sum("inflow").alias("inflow"))
@@ -142,7 +145,7 @@ def driver_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-1
 # --------------------------------------------------------- strength model
 
 
-def driver_strength(results: DataFrame, rounds: int = 50, tol: float = 1e-6) -> DataFrame:
+def driver_strength(results: DataFrame, max_rounds: int = SAFETY_ROUNDS, tol: float = 1e-6) -> DataFrame:
     """Paired-comparison strengths fitted to every race's finishing order.
 
     This is the ranking form of the Bradley-Terry model (Plackett-Luce):
@@ -169,7 +172,6 @@ def driver_strength(results: DataFrame, rounds: int = 50, tol: float = 1e-6) ->
     wins = cars.groupBy("driver_id").agg(
         F.sum(F.when(F.col("place") < F.col("n"), 1).otherwise(0)).alias("w"),
         F.count(F.lit(1)).alias("races"))
-    nd = wins.count()
     gamma = wins.select("driver_id", "w", "races", F.lit(1.0).alias("g")).checkpoint()
     # One ascending order per race serves every window below, so a round
     # sorts each race once: the strength still unplaced at a place is the
@@ -178,8 +180,8 @@ def driver_strength(results: DataFrame, rounds: int = 50, tol: float = 1e-6) ->
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(rounds):
-        g = _maybe_broadcast(gamma.select("driver_id", "g"), nd)
+    for _ in rounds(max_rounds, "the strength model"):
+        g = gamma.select("driver_id", "g")
         stage = cars.join(g, "driver_id").withColumn(
             "remaining", F.sum("g").over(whole) - F.coalesce(F.sum("g").over(before), F.lit(0.0)))
         stage = stage.withColumn("inv", F.when(F.col("place") < F.col("n"), 1.0 / F.col("remaining")).otherwise(0.0))

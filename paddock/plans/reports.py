@@ -340,16 +340,16 @@ FROM dc
 """
 
 PIT_STOP_PERFORMANCE_SQL = """
-WITH a AS (
-  SELECT *, row_number() OVER (PARTITION BY race_id
-      ORDER BY miliseconds ASC NULLS LAST, driver_id, stop) AS time_rank
-  FROM pit_stops)
-SELECT c.name, min(a.miliseconds) AS min_ms, avg(a.miliseconds) AS mean_ms,
-       max(a.miliseconds) AS max_ms,
-       CAST(sum(CASE WHEN a.time_rank = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_fastest_ps
-FROM a JOIN results r ON a.driver_id = r.driver_id AND a.race_id = r.race_id
-JOIN constructors c ON r.constructor_id = c.id
-GROUP BY 1
+WITH entry AS (
+  SELECT r.race_id, r.driver_id, c.name FROM results r JOIN constructors c ON c.id = r.constructor_id),
+quickest AS (
+  SELECT DISTINCT ON (race_id) race_id, driver_id FROM pit_stops
+  ORDER BY race_id, miliseconds NULLS LAST, driver_id, stop),
+credit AS (SELECT name, count(*) AS n FROM quickest JOIN entry USING (race_id, driver_id) GROUP BY name)
+SELECT name, min(miliseconds) AS min_ms, avg(miliseconds) AS mean_ms, max(miliseconds) AS max_ms,
+       coalesce(any_value(credit.n), 0) AS n_fastest_ps
+FROM pit_stops JOIN entry USING (race_id, driver_id) LEFT JOIN credit USING (name)
+GROUP BY name
 """
 
 HEAD_TO_HEAD_SQL = """

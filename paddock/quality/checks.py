@@ -100,7 +100,7 @@ def row_key(name: str) -> F.Column:
 
 def text_length(c) -> F.Column:
     """Length in code points once trailing spaces (U+0020 only) are cut."""
-    return F.char_length(F.regexp_replace(F.col(c), " +$", ""))
+    return F.char_length(F.regexp_replace(F.col(c), " +\\z", ""))
 
 
 def check_length(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.schema import TABLES
 
 
+# Marks the catalog entries that may be pointed at another folder.
+CATALOG_NOTE = "Stored racing table, registered by paddock"
+
+
 def is_local(path: str) -> bool:
     return "://" not in path and not path.startswith("file:")
 
@@ -25,8 +30,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
@@ -65,7 +72,7 @@ class Tables:
     def present(self) -> list[str]:
         return [n for n in TABLES if path_exists(self.spark, table_path(self.folder, n, self.spark))]
 
-    def register_views(self, names=None, database: str | None = "f1") -> None:
+    def register_views(self, names=None, database: str | None = None) -> None:
         """Expose tables to ``spark.sql`` under their own names.
 
         With ``database`` set, they are also catalog tables ``<database>.<name>``
@@ -82,8 +89,9 @@ class Tables:
 def register_catalog_tables(spark: SparkSession, folder: str, names, database: str = "f1") -> None:
     """Catalog entries ``<database>.<table>`` pointing at the stored Parquet files.
 
-    The database itself is placed in the shared work folder; dropping and
-    re-creating an entry touches only catalog metadata, never the files.
+    The database itself is placed in the shared work folder.  Only entries
+    that this function made are pointed at a new folder, which touches catalog
+    metadata and never the files; any other table of that name is an error.
     """
     from paddock.session import shared_dir
 
@@ -94,11 +102,10 @@ def register_catalog_tables(spark: SparkSession, folder: str, names, database: s
         path = table_path(folder, name, spark)
         qualified = f"{database}.{name}"
         if spark.catalog.tableExists(qualified):
-            kind = spark.catalog.getTable(qualified).tableType
-            if kind != "EXTERNAL":
-                raise ValueError(f"{qualified} is a {kind.lower()} table; it is left as it is")
+            if spark.catalog.getTable(qualified).description != CATALOG_NOTE:
+                raise ValueError(f"{qualified} was registered by someone else; it is left as it is")
             spark.sql(f"DROP TABLE `{database}`.`{name}`")
-        spark.catalog.createTable(qualified, path=path, source="parquet")
+        spark.catalog.createTable(qualified, path=path, source="parquet", description=CATALOG_NOTE)
 
 
 def table_scan(spark: SparkSession, folder: str, name: str, database: str = "f1") -> DataFrame:

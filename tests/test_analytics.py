@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, data_dir
+from table_helpers import assert_matches_sql, data_dir
 
 from paddock.plans import history as H
 from paddock.plans import laps as L

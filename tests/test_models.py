@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from conftest import data_dir
+from table_helpers import data_dir
 from pyspark.sql import functions as F
 
 from paddock.plans import models as M

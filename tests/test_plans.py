@@ -4,7 +4,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from table_helpers import data_dir
 
 from paddock.plans import history, laps, reports
 

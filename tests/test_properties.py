@@ -3,7 +3,7 @@ from __future__ import annotations
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from conftest import assert_same_rows, data_dir
+from table_helpers import assert_same_rows, data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

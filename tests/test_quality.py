@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, data_dir, write_tables
+from table_helpers import assert_matches_sql, data_dir, write_tables
 
 from paddock.quality import checks as C
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, assert_same_rows, data_dir, write_tables
+from table_helpers import assert_matches_sql, assert_same_rows, data_dir, write_tables
 from edge_data import AS_OF
 from edge_data import TABLES as EDGE
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import data_dir, duck
+from table_helpers import data_dir, duck
 
 from paddock.plans import sketches as S
 

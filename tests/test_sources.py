@@ -5,7 +5,7 @@ import os
 import zipfile
 
 import pytest
-from conftest import data_dir, duck
+from table_helpers import data_dir, duck
 from pyspark.sql import functions as F
 
 from paddock.load.loader import create_tables, load_archive, merge_upsert, read_stored
@@ -183,7 +183,7 @@ def test_schema_qualified_sql_runs_unchanged(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_table_scan_reads_catalog_table(spark, scale):
-    from conftest import assert_matches_sql
+    from table_helpers import assert_matches_sql
 
     from paddock.sources.tables import RESULTS_SCAN_SQL, results_scan_job
 
