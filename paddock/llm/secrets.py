@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +31,8 @@ def spans(text: Column, pattern: str, kind: str, rank: int, least: int = 0, acce
     Matches whose first group is shorter than ``least``, or refused by
     ``accept``, are dropped after matching.
     """
-    # every piece is what lies before a match, and the match
-    step = f"(?s)(.*?)(?:{pattern})"
+    # every piece is what lies before a match, and the match; \G keeps the tail after the last match from being searched again from each place
+    step = f"\\G(?s)(.*?)(?:{pattern})"
     pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(step), F.lit(0)).alias("piece"),
                           F.regexp_extract_all(text, F.lit(step), F.lit(1)).alias("before"),
                           F.regexp_extract_all(text, F.lit(step), F.lit(2)).alias("value"))
@@ -85,7 +84,7 @@ def learn_models(samples: DataFrame) -> list[float]:
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     """Sum of the ratios along ``value``, whose characters all belong to the alphabet."""
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
+    table = F.expr(f"array({', '.join(f'{r!r}D' for r in ratios)})")  # a constant, unlike parsed JSON
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     steps = lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: a * len(ALPHABET) + b)
     return let(codes, lambda c: F.aggregate(steps(c), F.lit(0.0), lambda total, at: total + F.get(table, at)))
