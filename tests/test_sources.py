@@ -172,7 +172,7 @@ def test_schema_qualified_sql_runs_unchanged(spark):
         WHERE extract(day FROM TIMESTAMP '2025-01-01 00:00:00'::timestamp - races.date::timestamp) / 365 <= 5
         GROUP BY 1, 2
     """
-    got = {(r.forename, r.surname): r.n_races for r in sql_report(spark, folder, text).collect()}
+    got = {(r.forename, r.surname): r.n_races for r in sql_report(spark, folder, text, database="f1").collect()}
     con = duck(folder)
     want = dict(((f, s), n) for f, s, n in con.execute("""
         SELECT d.forename, d.surname, count(DISTINCT ra.id) FROM results r JOIN races ra ON r.race_id = ra.id
