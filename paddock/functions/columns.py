@@ -6,6 +6,8 @@ code generation on the executors; none calls back into Python.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,12 +76,13 @@ def ts_ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def recent_race(date_col, as_of: str, years: int = 5) -> Column:
-    """A race counts as recent when it is at most ``years`` 365-day years old.
+def recent_race(date_col, as_of: str | None = None, years: int = 5) -> Column:
+    """A race counts as recent when it is at most ``years`` 365-day years old at ``as_of``, by default now (UTC).
 
     "At most 1825 whole days old" is exactly ``date > as_of - 1826 days``;
     later dates, including future ones, pass and a NULL date never does.
     The plain range form lets Parquet min/max statistics skip row groups.
     """
+    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     bound = ts_ntz(as_of) - F.make_dt_interval(F.lit(365 * years + 1))
     return col_(date_col) > bound

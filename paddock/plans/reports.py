@@ -9,8 +9,9 @@ adaptive execution once their measured size allows it.
 The ``*_SQL`` constants state each report's result in DuckDB SQL over the
 same tables; the tests compare the DataFrame result against them.
 
-Reports that look at "recent" races take ``as_of`` explicitly, so a batch
-gives the same answer whenever it runs.
+Reports that look at "recent" races count back from ``as_of``, by default the
+current time (UTC).  Pass one ``as_of`` to all reports of a batch to make them agree;
+the stored-table runs do so with a fixed date.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from paddock.functions.columns import recent_race, round_ratio
 from paddock.operators.rows import first_by
 from paddock.sources.tables import Tables
 
-# Reporting date used when a caller does not pass one.
+# Reporting date of the runs over stored tables when a caller does not pass one.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
@@ -42,7 +43,7 @@ def fastest_lap_rows(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def _recent_race_ids(races: DataFrame, as_of: str, years: int) -> DataFrame:
+def _recent_race_ids(races: DataFrame, as_of: str | None, years: int) -> DataFrame:
     return races.filter(recent_race("date", as_of, years)).select(F.col("id").alias("race_id"))
 
 
@@ -50,7 +51,7 @@ def _driver_names(drivers: DataFrame) -> DataFrame:
     return drivers.select(F.col("id").alias("driver_id"), "forename", "surname")
 
 
-def points_leaderboard(results, races, drivers, lap_times, as_of=DEFAULT_AS_OF, years=5, max_position=10):
+def points_leaderboard(results, races, drivers, lap_times, as_of=None, years=5, max_position=10):
     """Recent points from top-ten finishes per driver, with all-time fastest-lap counts.
 
     The position filter applies before summing, so points scored outside the
@@ -85,7 +86,7 @@ def points_leaderboard(results, races, drivers, lap_times, as_of=DEFAULT_AS_OF,
     )
 
 
-def points_per_race(results, races, drivers, as_of=DEFAULT_AS_OF, years=5, min_races=5):
+def points_per_race(results, races, drivers, as_of=None, years=5, min_races=5):
     """Recent points per distinct race, grouped by printed name (namesakes merge)."""
     return (
         results.select("race_id", "driver_id", "points")
@@ -131,7 +132,7 @@ def comeback_podiums(results, drivers, races, behind=15, podium=3):
     )
 
 
-def team_mobility(results, races, as_of=DEFAULT_AS_OF, years=5):
+def team_mobility(results, races, as_of=None, years=5):
     """Share of recent drivers with more than one, two and three teams.
 
     One row; three NULLs when no driver raced recently.

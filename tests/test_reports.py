@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from table_helpers import assert_matches_sql, assert_same_rows, data_dir, write_tables
 from edge_data import AS_OF
 from edge_data import TABLES as EDGE
 
+from paddock.functions.columns import recent_race
 from paddock.plans import reports as R
 from paddock.sources.tables import Tables
 
@@ -93,3 +96,9 @@ def test_leaderboard_sorted(spark):
     rows = R.points_leaderboard_job(spark, data_dir("sf0.01")).collect()
     pts = [r.earned_points for r in rows]
     assert pts == sorted(pts, reverse=True)
+
+
+def test_recent_races_count_back_from_now(spark):
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    races = spark.createDataFrame([(days, now - timedelta(days=days)) for days in (-5, 3, 1820, 1830)], "id long, date timestamp_ntz")
+    assert {r.id for r in races.where(recent_race("date")).collect()} == {-5, 3, 1820}
