@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.llm.common import ranges, read_table
 
@@ -19,6 +22,8 @@ NO_PAIR = np.int32(2**31 - 1)
 REMEMBERED_WORDS = 200_000
 #: Characters after which a batch's remaining texts wait for the next merge rounds.
 ROUND_CHARS = 500_000
+#: Rows that a task encodes and hands back at a time, so that its memory doesn't grow with Spark's batches.
+PART_ROWS = 250
 
 
 class MergeTable:
@@ -69,12 +74,10 @@ class MergeTable:
         self.alone = np.zeros(self.size, bool)
         self.alone[list(overtaken)] = True
 
-        texts = [b"" if i in special else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for value, i in enumerate(self.byte_ids):
-            texts[i] = bytes([value])
-        self.text_length = np.array([len(t) for t in texts])
-        self.text_start = np.cumsum(self.text_length) - self.text_length
-        self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
+        #: What each id decodes to, in UTF-8.
+        self.text = [b"" if i in special else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        for value, i in enumerate(self.byte_ids.tolist()):
+            self.text[i] = bytes([value])
         self._forget()
 
     @property
@@ -189,19 +192,9 @@ class MergeTable:
             symbol[outside] = self.byte_ids[raw]
         return symbol.astype(np.int32), np.bincount(word, minlength=n_words)
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """Text of each list of ids."""
-        part = np.cumsum([len(x) for x in ids]) // ROUND_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ids)]
-        return [text for at, to in zip(cuts, cuts[1:]) if to > at for text in self._decode(ids[at:to])]
-
-    def _decode(self, ids: list[np.ndarray]) -> list[str]:
-        every = np.concatenate(ids).astype(np.int64)
-        length = self.text_length[every]
-        raw = self.text_bytes[ranges(self.text_start[every], length)].tobytes()
-        ends = np.cumsum(np.r_[0, length])[np.cumsum([0, *map(len, ids)])].tolist()
-        # without the space that encoding put in front
-        return [raw[at + (raw[at:at + 1] == b" "):to].decode("utf-8", "replace") for at, to in zip(ends, ends[1:])]
+    def decode(self, ids: np.ndarray) -> str:
+        """Text that the ids stand for, without the space that encoding put in front."""
+        return b"".join(map(self.text.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -224,12 +217,23 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
     model (its size doesn't depend on the data) travels with the tasks, and
     each distinct word is encoded once in a task's memory.
     """
+    kept = docs.drop(ids)
+
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            yield part.append_column(ids, id_lists(merge_table(model), part[text]))
+
+    return kept.mapInArrow(with_ids, T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(merge_table(model).encode(["" if t is None else t for t in texts]), dtype=object)
 
-    return docs.withColumn(ids, to_ids(F.col(text)))
+def id_lists(table: MergeTable, texts: pa.Array) -> pa.Array:
+    return pa.array(table.encode([t or "" for t in texts.to_pylist()]), pa.list_(pa.int32()))
 
 
 def decode(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -237,8 +241,8 @@ def decode(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded
 
     @F.pandas_udf("string")
     def to_text(lists: pd.Series) -> pd.Series:
-        texts = merge_table(model).decode([np.zeros(0, np.int32) if x is None else x for x in lists])
-        return pd.Series([None if x is None else t for t, x in zip(texts, lists)], dtype=object)
+        table = merge_table(model)
+        return pd.Series([None if x is None else table.decode(x) for x in lists], dtype=object)
 
     return docs.withColumn(text, to_text(F.col(ids)))
 
@@ -249,9 +253,20 @@ def sentencepiece_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for each row of ``docs`` (doc_id, text, ...)."""
-    both = decode(encode(docs.select("doc_id", "text"), model), model)
-    return both.select(
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for each row of ``docs`` (doc_id, text, ...).
+
+    Ids are decoded in the task that made them, so a text goes to Python once.
+    """
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = merge_table(model)
+        for part in parts(batches):
+            ids = id_lists(table, part["text"])
+            decoded = pa.array([table.decode(x.values.to_numpy()) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids, decoded], ["doc_id", "ids", "decoded"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return docs.select("doc_id", "text").mapInArrow(there_and_back, schema).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
