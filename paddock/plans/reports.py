@@ -17,6 +17,7 @@ the stored-table runs do so with a fixed date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +152,30 @@ def team_mobility(results, races, as_of=None, years=5):
     )
 
 
+def recent_reports(results, races, drivers, lap_times, as_of=None) -> DataFrame:
+    """The three reports on recent races in one table, all for the same moment.
+
+    ``value`` is the report's points, mean points or share of drivers with more
+    than one team, ``n`` its count of fastest laps or races.  Without ``as_of``
+    the clock is read once, for all three.
+    """
+    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    none = F.lit(None)
+
+    def rows(report: str, df: DataFrame, driver_id, forename, surname, value: str, n) -> DataFrame:
+        return df.select(
+            F.lit(report).alias("report"), driver_id.cast("long").alias("driver_id"), forename.cast("string").alias("forename"),
+            surname.cast("string").alias("surname"), F.col(value).cast("double").alias("value"), n.cast("long").alias("n"))
+
+    name = F.col("forename"), F.col("surname")
+    return (
+        rows("points_leaderboard", points_leaderboard(results, races, drivers, lap_times, as_of), F.col("id"), *name,
+             "earned_points", F.col("times_fastest_lap"))
+        .unionByName(rows("points_per_race", points_per_race(results, races, drivers, as_of), none, *name, "mean_points", F.col("n_races")))
+        .unionByName(rows("team_mobility", team_mobility(results, races, as_of), none, none, none, "mas_un_equipo", none))
+    )
+
+
 def pit_stop_performance(pit_stops, results, constructors):
     """Quickest, mean and slowest stop per team name, and races' quickest stops.
 

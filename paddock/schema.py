@@ -156,6 +156,9 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
+# Source files that are named otherwise than their table.
+FILE_TABLES = {"status": "finish_status"}
+
 # The twelve tables a source archive normally carries (seasons is optional).
 SOURCE_TABLES: list[str] = sorted(n for n in TABLES if n != "seasons")
 

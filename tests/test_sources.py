@@ -8,7 +8,7 @@ import pytest
 from table_helpers import data_dir, duck
 from pyspark.sql import functions as F
 
-from paddock.load.loader import create_tables, load_archive, merge_upsert, read_stored
+from paddock.load.loader import create_tables, load_archive, load_folder, merge_upsert, read_stored
 from paddock.operators.ordering import rank_by, row_index
 from paddock.schema import TABLES
 from paddock.sources import archive as A
@@ -197,3 +197,30 @@ def test_load_of_tables_absent_from_archive(spark, scratch):
     assert out.count() == 0
     header_only = {r.table_name: r for r in load_archive(spark, path, os.path.join(scratch, "wh2")).collect()}
     assert (header_only["races"].rows_read, header_only["races"].loaded) == (0, True)
+
+
+def test_folder_loads_like_an_archive_of_the_same_files(spark, scratch):
+    # Made-up files: a line break inside a value, a missing required value, one field too many.
+    files = {
+        "status.csv": 'statusId,status\n1,"Fin\nished"\n2,\\N2\n',
+        "seasons.csv": "year,url\n1950,u\n1951,\\N\n",
+        "races.csv": "a,b,c,d,e,f,g,h\n1,1950,1,4,GP,1950-05-13,\\N,u,extra\n",
+        "constructors.csv": "id,ref,name,nat,url\n" + f'1,r,"{"n" * 200}",\\N,u\n',
+    }
+    folder, archive = os.path.join(scratch, "csv"), os.path.join(scratch, "all.zip")
+    os.makedirs(folder)
+    with zipfile.ZipFile(archive, "w") as z:
+        for name, text in files.items():
+            _write(os.path.join(folder, name), text)
+            z.writestr(name, text)
+    houses = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    done = [sorted(map(tuple, load(spark, path, house).collect())) for load, path, house in
+            ((load_folder, folder, houses[0]), (load_archive, archive, houses[1]))]
+    assert done[0] == done[1] == [("constructors", 1, 0, True, 1, 0), ("finish_status", 2, 0, True, 2, 0),
+                                  ("races", 1, 1, False, 0, 0), ("seasons", 2, 1, False, 0, 0)]
+    for house in houses:
+        assert {r.status for r in read_stored(spark, house, "finish_status").collect()} == {"Fin\nished", "\\N2"}
+    _write(os.path.join(folder, "notes.csv"), "a\n1\n")
+    with pytest.raises(UnknownFiles, match="notes.csv"):
+        load_folder(spark, folder, os.path.join(scratch, "c"))
+    assert not os.path.exists(os.path.join(scratch, "c"))
