@@ -3,18 +3,16 @@
 Quantiles use Spark's ``percentile_approx`` (a mergeable Greenwald-Khanna
 summary per group, combined map-side), whose result is always a value of the
 group.  Distinct counts use ``approx_count_distinct`` (HyperLogLog++).
-Heavy hitters use a Misra-Gries summary built per partition in one pass over
-the rows and merged on the driver side of the plan as a small aggregate.
+Heavy hitters use ``approx_top_k`` (a frequent-items sketch per task, merged).
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.rows import distinct_rows
-from paddock.session import shared_dir
 from paddock.sources.tables import Tables
 
 # Accuracy parameter of percentile_approx: rank error is at most n / ACCURACY.
@@ -65,50 +63,22 @@ def approx_pit_median(pit_stops: DataFrame, results: DataFrame, constructors: Da
     )
 
 
-def _misra_gries(column: str, counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` (value, count) rows.
-
-    After each batch, when more than ``counters`` values are tracked, the
-    (counters+1)-th largest count is subtracted from all and non-positive
-    ones dropped.  A partition also emits one row with a NULL value holding
-    its row count.
-    """
-
-    def summarise(batches):
-        kept = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].dropna().value_counts()
-            kept = kept.add(vc, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({column: kept.index.astype("int64"), "count": kept.to_numpy(dtype="int64")})
-        total = pd.DataFrame({column: pd.array([None], dtype="Int64"), "count": [rows]})
-        yield pd.concat([out.astype({column: "Int64"}), total], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, counters: int = 1999) -> DataFrame:
-    """Values holding at least ``support`` of all rows, in one pass with bounded error.
+    """Values holding at least ``support`` of all N rows, in one pass with bounded error.
 
-    The merged Misra-Gries summary undercounts by at most N / (counters+1).
-    Reporting values whose estimate reaches (support - 1/(counters+1)) * N
-    includes every value at or above ``support`` and none below
-    ``support - 1/(counters+1)``.
+    Counts are off by at most N / (counters + 1), which ``approx_top_k`` keeps
+    when it tracks four times as many items.  Every value at or above
+    ``support`` is reported, and none below ``support - 1/(counters + 1)``.
     """
-    summaries = df.select(column).mapInPandas(_misra_gries(column, counters), f"{column} long, count long")
-    shared_dir(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.filter(F.col(column).isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(F.col(column).isNotNull()).groupBy(column).agg(F.sum("count").alias("c"))
-    top = merged.orderBy(F.desc("c")).limit(counters + 1).agg(F.count(F.lit(1)).alias("k"), F.min("c").alias("m")).first()
-    cut = top["m"] if top["k"] == counters + 1 else 0
-    threshold = (support - 1.0 / (counters + 1)) * total
-    return merged.select(column, (F.col("c") - F.lit(cut)).alias("approx")).filter(
-        (F.col("approx") > 0) & (F.col("approx") >= F.lit(threshold)))
+    error = 1.0 / (counters + 1)
+    most = math.ceil(1 / (support - 2 * error))  # so many values at most can reach the threshold
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(4 * counters))
+    return (
+        df.agg(F.count(F.lit(1)).alias("rows"), top.alias("top"))
+        .select("rows", F.explode("top").alias("t"))
+        .filter(F.col("t.item").isNotNull() & (F.col("t.count") >= (support - error / 2) * F.col("rows")))
+        .select(F.col("t.item").alias(column), F.col("t.count").alias("approx"))
+    )
 
 
 def heavy_hitter_drivers(lap_times: DataFrame, support: float = 0.01) -> DataFrame:

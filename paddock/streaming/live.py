@@ -19,12 +19,10 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from paddock.operators.rows import first_by
+from paddock.operators.rows import first_by, order_key
 from paddock.schema import TABLES
 from paddock.sources.csv import cast_value
 from paddock.plans.reports import fastest_lap_rows
@@ -69,40 +67,15 @@ def live_fastest_lap(spark: SparkSession, source: str, sink: str, checkpoint: st
     return latest_rows(spark, sink, ["race_id"]).select("race_id", "driver_id", "lap", "miliseconds")
 
 
-RACE_ORDER_STATE = "laps array<int>, last_lap int, position double"
-RACE_ORDER_OUT = "race_id long, driver_id long, last_lap int, position double, laps_seen long"
-
-
-def _race_order(key, frames, state):
-    """Per car: laps seen, latest lap and the best position recorded at it."""
-    if state.exists:
-        laps, last, pos = state.get
-        laps = set(laps)
-    else:
-        laps, last, pos = set(), None, None
-    for pdf in frames:
-        pdf = pdf[pdf["lap"].notna()]
-        if pdf.empty:
-            continue
-        for lap, p in zip(pdf["lap"].astype("int64"), pdf["position"]):
-            laps.add(int(lap))
-            p = None if pd.isna(p) else float(p)
-            if last is None or lap > last:
-                last, pos = int(lap), p
-            elif lap == last and p is not None and (pos is None or p < pos):
-                pos = p
-    if last is None:
-        return
-    state.update((sorted(laps), last, pos))
-    yield pd.DataFrame({"race_id": [key[0]], "driver_id": [key[1]], "last_lap": [last],
-                        "position": [pos], "laps_seen": [len(laps)]})
-
-
 def live_race_order(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Track each car's latest lap, position there and laps seen."""
-    laps = read_stream(spark, source, "lap_times").select("race_id", "driver_id", "lap", "position")
-    order = laps.groupBy("race_id", "driver_id").applyInPandasWithState(
-        _race_order, RACE_ORDER_OUT, RACE_ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Track each car's latest lap, position there and laps seen (one race's laps at most)."""
+    laps = read_stream(spark, source, "lap_times").filter(F.col("lap").isNotNull())
+    order = (
+        laps.groupBy("race_id", "driver_id")
+        .agg(F.min(order_key((F.col("lap"), "desc"), F.col("position"))).alias("latest"), F.collect_set("lap").alias("seen"))
+        .select("race_id", "driver_id", (-F.col("latest.v0")).alias("last_lap"), F.col("latest.v1").alias("position"),
+                F.size("seen").cast("long").alias("laps_seen"))
+    )
     _run(order.writeStream.outputMode("update").foreachBatch(_changelog_writer(sink)), checkpoint)
     return latest_rows(spark, sink, ["race_id", "driver_id"]).select(
         "race_id", "driver_id", "last_lap", "position", "laps_seen")

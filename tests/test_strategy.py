@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
-from table_helpers import assert_matches_sql, data_dir
+from pyspark.sql import functions as F
+from table_helpers import assert_matches_sql, assert_same_rows, data_dir
 
 from paddock.plans import coverage as C
 from paddock.plans import strategy as S
+from paddock.plans.reports import recent_reports
+from paddock.plans.team_ratings import constructor_pagerank
+from paddock.sources.tables import Tables
 
 CASES = [
     (S.neutralised_periods_job, S.NEUTRALISED_PERIODS_SQL),
@@ -27,6 +33,35 @@ def test_periods_of_a_race_stay_apart(spark):
     assert sorted(map(tuple, rows)) == [(1, 3, 4, 3, 600.0), (1, 7, 7, 3, 300.0)]
 
 
+def test_team_scores_match_repeated_passing(spark):
+    # Made-up finishing orders: (race, team, place); team 4 always wins and so links to nobody.
+    finishes = [(1, 4, 1), (1, 1, 2), (1, 2, 3), (1, 2, 4), (2, 4, 1), (2, 2, 2), (2, 1, 3), (2, 3, 3), (2, 3, 3)]
+    results = spark.createDataFrame(finishes, "race_id long, constructor_id long, position_order int")
+    races = spark.createDataFrame([(1, 2000), (2, 2000)], "id long, year int")
+    points = spark.createDataFrame([(1, 4, 10.0), (2, 4, None), (1, 1, 6.0), (1, 2, 6.0)], "race_id long, constructor_id long, points double")
+    rows = {r.constructor_id: r for r in constructor_pagerank(results, races, points).collect()}
+
+    rows_once, teams = set(finishes), (1, 2, 3, 4)
+    links = {(a, b): sum(1 for r, t, p in rows_once for s, u, q in rows_once if (r, t, u) == (s, a, b) and p > q and a != b)
+             for a in teams for b in teams}
+    out = {a: sum(links[a, b] for b in teams) for a in teams}
+    score = dict.fromkeys(teams, 0.25)
+    for _ in range(300):
+        idle = sum(score[a] for a in teams if not out[a])
+        score = {b: 0.15 / 4 + 0.85 * (idle / 4 + sum(score[a] * links[a, b] / out[a] for a in teams if out[a])) for b in teams}
+    assert {t: r.score for t, r in rows.items()} == pytest.approx(score)
+    assert {t: (r.points, r.place) for t, r in rows.items()} == {4: (10, 1), 1: (6, 2), 2: (6, 2), 3: (None, None)}
+
+
+def test_recent_reports_read_the_clock(spark):
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    passed = datetime.now(timezone.utc) - datetime(2025, 1, 1, tzinfo=timezone.utc)
+    moved = t.races.withColumn("date", t.races.date + F.lit(passed))
+    now = recent_reports(t.results, moved, t.drivers, t.lap_times).collect()
+    assert_same_rows(now, recent_reports(t.results, t.races, t.drivers, t.lap_times, "2025-01-01 00:00:00").collect())
+
+
 def test_undercut(spark):
     # car 2 follows car 1, stops a lap earlier and is ahead once both have stopped
     places = [(1, d, n, float(d if n < 6 else 3 - d)) for d in (1, 2) for n in range(1, 9)]
