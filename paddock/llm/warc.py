@@ -172,7 +172,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     yield records(zstandard.ZstdDecompressor().decompress(file.read(packed)))
 
     bundles = index.select("bundle").distinct()
-    return bundles.repartition(max(1, bundles.count()), "bundle").mapInPandas(read, RECORD)
+    # by range, since Spark merges the small partitions of a hash on the column it just grouped by into one task
+    return bundles.repartitionByRange(max(1, bundles.count()), "bundle").mapInPandas(read, RECORD)
 
 
 def read_records(wanted: DataFrame) -> DataFrame:
