@@ -13,9 +13,11 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: A round of EM that moves no estimate by more than this is the last.
 TOLERANCE = 1e-4
-#: Bounds of a rule's share of right votes on good and on bad documents: it
-#: seldom speaks against a good one, but sees only its own kind of bad ones.
-RIGHT_ON_GOOD, RIGHT_ON_BAD = (0.98, 0.999), (0.1, 0.3)
+#: Right and wrong votes on good and on bad documents that each rule starts
+#: with.  They weigh like a few documents, and only keep the two classes from swapping.
+PRIOR_ON_GOOD, PRIOR_ON_BAD = (9, 1), (1, 1)
+#: Characters outside words, numbers and their punctuation.
+NOT_PLAIN = "[^\\p{L}\\p{M}\\p{N}\\p{Pd}\\p{Ps}\\p{Pe}\\p{Pi}\\p{Pf}.,:;!?'\"/…]"
 
 
 def repeated_words(words: Column, window: int = 5) -> Column:
@@ -56,6 +58,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
             F.size(w).cast("long").alias("n_words"),
             F.size(F.array_distinct(w)).cast("long").alias("n_distinct"),
             repeated_words(w).alias("n_repeat_words"),
+            F.size(F.filter(w, lambda x: ~x.rlike(NOT_PLAIN))).cast("long").alias("n_plain"),
         )).alias("w"),
         let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("l"),
         (F.length(text) - without(SPACES)).cast("long").alias("word_chars"),
@@ -75,6 +78,7 @@ def rule_votes() -> dict[str, Column]:
     length = F.col("word_chars") / words
     symbols = F.col("n_symbols") / words
     repeated = F.col("n_repeat_words") / words
+    plain = F.col("n_plain") / words
     capitals = F.col("n_capitals") / F.nullif(F.col("word_chars"), F.lit(0))
     copied = F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0))
     variety = F.when(words >= 50, F.col("n_distinct") / F.sqrt(words))
@@ -82,6 +86,7 @@ def rule_votes() -> dict[str, Column]:
         "long_enough": _vote(F.col("n_words"), F.col("n_words") >= 20, F.col("n_words") < 10),
         "word_length": _vote(length, length.between(3, 9), (length < 2) | (length > 14)),
         "few_symbols": _vote(symbols, symbols < 0.05, symbols > 0.25),
+        "plain_words": _vote(plain, plain >= 0.9, plain < 0.7),
         "little_repeated": _vote(repeated, repeated < 0.05, repeated > 0.2),
         "few_capitals": _vote(capitals, capitals < 0.15, capitals > 0.4),
         "own_lines": _vote(copied, copied < 0.05, copied > 0.5),
@@ -90,42 +95,43 @@ def rule_votes() -> dict[str, Column]:
 
 
 class RuleModel:
-    """How often each rule is right on good and on bad documents."""
+    """How often each rule is right on good and on bad documents, and the share of good ones."""
 
-    def __init__(self, right: dict[str, tuple[float, float]]):
-        self.right = right
+    def __init__(self, right: dict[str, tuple[float, float]], share: float):
+        self.right, self.share = right, share
 
     def probability(self) -> Column:
-        """Posterior probability that a row of votes belongs to a good document, from even odds."""
-        odds = F.lit(0.0)
+        """Posterior probability that a row of votes belongs to a good document."""
+        odds = F.lit(math.log(self.share / (1 - self.share)))
         for rule, (on_good, on_bad) in self.right.items():
             odds += F.when(F.col(rule) == 1, math.log(on_good / (1 - on_bad))).when(
                 F.col(rule) == 0, math.log((1 - on_good) / on_bad)).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
     def distance(self, other: RuleModel) -> float:
-        return max(abs(a - b) for r in self.right for a, b in zip(self.right[r], other.right[r]))
+        return max(abs(self.share - other.share), *(abs(a - b) for r in self.right for a, b in zip(self.right[r], other.right[r])))
 
 
 def learn_rules(votes: DataFrame, rules: list[str]) -> RuleModel:
     """Fits the rules' accuracies by expectation-maximisation, without labels.
 
     Rows with the same votes are counted together first, so a round handles at
-    most 3 to the power of ``len(rules)`` rows.  Estimates stay within
-    ``RIGHT_ON_GOOD`` and ``RIGHT_ON_BAD``, so 1 remains the vote for good and no
-    single kind of bad document takes the whole model; a rule that never votes
-    keeps the bounds' better ends.
+    most 3 to the power of ``len(rules)`` rows.  A rule that often stands alone
+    against the others is found to err on good documents, and is outvoted; one
+    that others confirm counts for much.
     """
     patterns = stored(votes.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1))
-    model = RuleModel({r: (RIGHT_ON_GOOD[1], RIGHT_ON_BAD[1]) for r in rules})
+    model = RuleModel({r: (0.9, 0.5) for r in rules}, 0.5)
     while True:
         good = F.col("n") * model.probability()
         bad = F.col("n") - good
-        sums = [F.coalesce(F.sum(F.when(F.col(r) == vote, n)) / F.sum(F.when(F.col(r).isNotNull(), n)), F.lit(1.0)).alias(f"{r} {vote}")
-                for r in rules for vote, n in ((1, good), (0, bad))]
-        found = patterns.agg(*sums).first()
-        within = lambda x, bounds: min(max(x, bounds[0]), bounds[1])
-        new = RuleModel({r: (within(found[f"{r} 1"], RIGHT_ON_GOOD), within(found[f"{r} 0"], RIGHT_ON_BAD)) for r in rules})
+        total = lambda n, name: F.coalesce(F.sum(n), F.lit(0.0)).alias(name)
+        found = patterns.agg(total(good, "good"), total(bad, "bad"), *(
+            total(F.when(F.col(r) == vote, n), f"{r} {vote} {kind}") for r in rules for vote in (0, 1) for kind, n in (("good", good), ("bad", bad)))).first()
+        share = lambda right, wrong, prior: (right + prior[0]) / (right + wrong + sum(prior))
+        new = RuleModel({r: (share(found[f"{r} 1 good"], found[f"{r} 0 good"], PRIOR_ON_GOOD),
+                             share(found[f"{r} 0 bad"], found[f"{r} 1 bad"], PRIOR_ON_BAD)) for r in rules},
+                        share(found["good"], found["bad"], (1, 1)))
         if new.distance(model) < TOLERANCE:
             return new
         model = new

@@ -44,6 +44,19 @@ def test_agrees_with_labels(spark):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_one_bad_vote_is_outvoted(spark):
+    # prose, damaged text and headings are made up for the test
+    rng = random.Random(8)
+    prose = lambda: [" ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 8))) for _ in range(9)) + "." for _ in range(10)]
+    sound = ["\n".join(prose()) for _ in range(150)]
+    ruled = ["*" * 40 + "\n" + "\n".join(prose()) for _ in range(10)]
+    capitals = ["\n".join(prose()).upper() for _ in range(10)]
+    damaged = ["\n".join(prose()).replace(" ", "### ") for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(sound + ruled + capitals + damaged)), "doc_id long, text string")
+    kept = {r.doc_id for r in quality(docs).where("kept").collect()}
+    assert kept == set(range(170))
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 1000])
 def test_running_sum(spark, n):
     numbers = list(range(n))
