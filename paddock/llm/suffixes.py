@@ -14,7 +14,7 @@ from paddock.llm.common import read_table, stored, text_key
 
 #: Bytes that are hashed together to find a window's anchor.
 ANCHOR = 16
-#: Bytes of pieces that a task sorts at a time; a larger group of one anchor is sorted whole.
+#: Bytes of pieces that a task sorts at a time; a larger group of one anchor is dealt out by its windows' hashes.
 SORTED_BYTES = 2_000_000
 
 
@@ -167,7 +167,23 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """(key, low, high) of windows whose bytes also start elsewhere in the pieces of ``texts`` (key, data, wanted).
+
+    Windows meet by 128 bits of hash, so no task needs all pieces of an anchor.
+    """
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]):
+                starts = [at for w in wanted for at in range(w["low"], w["high"] + 1)]
+                yield pd.DataFrame({"key": key, "low": starts, "window": [xxhash.xxh3_128_digest(data[at:at + length]) for at in starts]})
+
+    found = texts.mapInPandas(windows, "key binary, low int, window binary")
+    again = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    return found.join(again, "window", "left_semi").select("key", "low", F.col("low").alias("high"))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (doc_id, text, ...).
 
     Removes every byte (UTF-8) that lies in a string of ``length`` bytes which
@@ -179,7 +195,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     with one anchor, and runs meet by anchor.  Where two runs cover the same
     bytes, all their windows repeat.  Where runs with one anchor differ, their
     bytes are suffix-sorted, with all other pieces that the task was dealt, and
-    neighbours in that order are compared.
+    neighbours in that order are compared.  An anchor whose runs cover more than
+    ``sorted_bytes``, such as a footer's in many texts, has its windows compared by hash.
     """
     bytes_ = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"), bytes_.alias("data"))
@@ -201,7 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         held, size, last = [], 0, None
         for batch in batches:
             for row in zip(batch["anchor"], batch["key"], batch["low"], batch["piece"]):
-                if size > SORTED_BYTES and row[0] != last:
+                if size > sorted_bytes and row[0] != last:
                     yield repeats(held)
                     held, size = [], 0
                 held.append(row[1:])
@@ -230,12 +247,18 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             "twice": F.count("*").over(same) > 1,
             "first": F.row_number().over(same.orderBy("key", "low")) == 1,
             "mixed": (F.min("span").over(group) != F.max("span").over(group)) | F.max("again").over(group),
+            "large": F.sum(F.col("high") - F.col("low") + length).over(group) > sorted_bytes,
         }).where("twice or mixed")
     )
-    wanted = met.where("mixed and first").groupBy("key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("wanted"))
-    pieces = distinct.join(wanted, "key").mapInPandas(cut, "anchor long, key binary, low int, piece binary")
+    differing = met.where("mixed and first")
+    with_runs = lambda runs: distinct.join(runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("wanted")), "key")
+    pieces = with_runs(differing.where("not large")).mapInPandas(cut, "anchor long, key binary, low int, piece binary")
     sorted_ = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "key binary, low int, high int")
-    repeated = met.where("twice").select("key", "low", "high").union(sorted_).groupBy("key").agg(
+    places = met.where("twice").select("key", "low", "high").union(sorted_)
+    large = differing.where("large")
+    if not large.isEmpty():
+        places = places.union(repeated_windows(with_runs(large), length))
+    repeated = places.groupBy("key").agg(
         F.collect_list(F.struct("low", "high")).alias("repeated"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")

@@ -26,8 +26,8 @@ def plain(texts, length):
     return out
 
 
-@pytest.mark.parametrize("length", [40, 200])
-def test_against_every_window(spark, length):
+@pytest.mark.parametrize("length, sorted_bytes", [(40, 2_000_000), (200, 2_000_000), (40, 300), (200, 0)])
+def test_against_every_window(spark, length, sorted_bytes):
     rng = random.Random(length)
     prose = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     shared = [prose(rng.randrange(length - 5, 3 * length)) for _ in range(12)]
@@ -39,10 +39,20 @@ def test_against_every_window(spark, length):
     texts += [near[:i] + "X" + near[i + 1:] for i in rng.sample(range(len(near)), 10)]
     texts += [None, "", "short", texts[0], texts[0], "ab" * length, "same " * 3000, "\0" * length, "\0" * (length + 1), shared[0] + shared[0]]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, key int")
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length, sorted_bytes).collect()}
     assert [found[i] for i in range(len(texts))] == plain(texts, length)
 
 
+def test_common_footer_in_many_texts(spark):
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    footer = prose(250)
+    texts = [prose(300) + footer + prose(300) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, 200, 10_000).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain(texts, 200)
+
+
 def test_no_rows_and_no_ids(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = remove_repeats(spark.createDataFrame([(None, "x" * 300), (None, "x" * 300)], "doc_id long, text string")).collect()
