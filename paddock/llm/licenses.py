@@ -76,6 +76,14 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def whole_notice(words: list, template: list, matches: list[tuple[int, int]], first: int) -> list[tuple[int, int]]:
+    """``matches``, or a better alignment with the words around the place where most of them put the template."""
+    place, slack = sorted(i - j for i, j in matches)[len(matches) // 2], len(template) // 4
+    low = max(first, place - slack)
+    again = [(low + i, j) for i, j in align(words[low:place + len(template) + slack], template)]
+    return max(matches, again, key=lambda m: (len(m), m[0][0] - m[-1][0]) if m else (0, 0))
+
+
 class Templates:
     def __init__(self, notices: dict[str, str], least: float):
         self.words = {name: words_of(text) for name, text in notices.items()}
@@ -98,11 +106,13 @@ class Templates:
             for start in at[enough].tolist():
                 if start <= done:
                     continue
-                matches = align(words[start:start + reach], template)
+                matches = [(start + i, j) for i, j in align(words[start:start + reach], template)]
+                if len(matches) >= self.least * len(template):
+                    matches = whole_notice(words, template, matches, done + 1)
                 numbers = {i for i, w in enumerate(template) if w.isdigit()}
                 if len(matches) >= self.least * len(template) and numbers <= {j for _, j in matches}:
-                    done = start + matches[-1][0]
-                    found.append({"license": name.split()[0], "coverage": len(matches) / len(template), "first_word": start + matches[0][0], "last_word": done})
+                    done = matches[-1][0]
+                    found.append({"license": name.split()[0], "coverage": len(matches) / len(template), "first_word": matches[0][0], "last_word": done})
         return sorted(found, key=lambda x: (x["first_word"], x["license"]))
 
 

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from paddock.llm.decontaminate import words_of
 from paddock.llm.licenses import NOTICES, align, find_licenses, rising
 
 
@@ -30,5 +31,14 @@ def test_notices_and_odd_rows(spark):
     assert found == {0: [("MIT", 2), ("MIT", 9), ("MIT", 16)], 1: [("CC-BY-NC-4.0", 200_000)], 2: [("MIT", 0)], 3: [], 4: [], 5: [], 6: [], 7: [("Apache-2.0", 0)], None: found[0]}
 
 
+def test_whole_notice_after_prose(spark):
+    mit = NOTICES["MIT text"]
+    before = "we want to say the use of this and that to any of the people in the software and to the rest of us " * 2
+    text = before + mit + " and more of the same to the end"
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licenses
+    first = len(words_of(before))
+    assert [(x.license, x.coverage, x.first_word, x.last_word) for x in found] == [("MIT", 1.0, first, first + len(words_of(mit)) - 1)]
+
+
 def test_no_rows(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
