@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,39 @@ NOTICES = {
         "the above copyright notice and this permission notice appear in all copies"
     ),
     "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "Apache-2.0 notice": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at"
+    ),
+    "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
+    "BSD": "Released under the BSD License",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
+    "ISC": "Released under the ISC License",
+    "CC0-1.0": "Licensed under CC0 1.0",
 }
+for _name, _kind, _versions in (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", ("2",)), ("AGPL", "Affero ", ("3",))):
+    for _version in _versions:
+        _license = f"{_name}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES[_license] = f"licensed under the GNU {_kind}General Public License, version {_version}"
+        NOTICES[f"{_license} notice"] = (
+            f"is free software: you can redistribute it and/or modify it under the terms of the GNU {_kind}General Public License as published by "
+            f"the Free Software Foundation, either version {_version} of the License, or (at your option) any later version")
+for _code, _title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("3.0", "4.0"):
+        NOTICES[f"CC-{_code}-{_version}"] = f"Licensed under CC {_code} {_version}"
+        NOTICES[f"CC-{_code}-{_version} notice"] = f"licensed under a Creative Commons {_title} {_version}"
+NOTICES |= {f"{path.stem} whole": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+#: Words that tell a license from its relatives: a notice must have those of its template, and numbers if it is short.
+TELLING = set(words_of("MIT BSD ISC Apache Mozilla Lesser Library Affero CC0 BY NC ND SA Attribution NonCommercial NoDerivatives ShareAlike endorse"))
+#: Words that make another license of one with the first word, wherever they are put in.
+CHANGING = {b"gnu": set(words_of("Lesser Library Affero")), b"cc": set(words_of("NC ND SA")),
+            b"creative": set(words_of("NonCommercial NoDerivatives ShareAlike"))}
+#: Words of a notice that counts as short.
+SHORT = 100
 
 
 def align(text: list, template: list) -> list[tuple[int, int]]:
@@ -89,39 +122,73 @@ class Templates:
         self.words = {name: words_of(text) for name, text in notices.items()}
         self.least = least
         self.number = {w: i for i, w in enumerate(sorted({w for words in self.words.values() for w in words}))}
-        self.member = {name: np.isin(np.arange(len(self.number) + 1), [self.number[w] for w in words]) for name, words in self.words.items()}
+        self.copies = {name: np.bincount([self.number[w] for w in words], minlength=len(self.number) + 1) for name, words in self.words.items()}
+        self.telling = {name: {w for w in words if w in TELLING or w.isdigit() and len(words) <= SHORT} for name, words in self.words.items()}
+        self.needed = {name: np.array([self.number[w] for w in words], np.int64) for name, words in self.telling.items()}
+        self.changing = {name: set().union(*(more for word, more in CHANGING.items() if word in words)) for name, words in self.words.items()}
+
+    def starts(self, name: str, codes: np.ndarray, known: np.ndarray, reach: int) -> list[int]:
+        """Places from which ``reach`` words hold enough of the template's, each as often as it stands there at most."""
+        copies, need = self.copies[name], self.least * len(self.words[name])
+        at = known[copies[codes[known]] > 0]
+        near = np.searchsorted(at, at + reach) - np.arange(len(at)) >= need
+        if not near.any():
+            return []
+        order = np.argsort(codes[at], kind="stable")
+        word = codes[at][order]
+        back = np.arange(len(at)) - copies[word]
+        full = (back >= 0) & (word[back] == word)
+        # a word counts from every start that is in reach and has not yet met all its copies
+        low = np.maximum(np.where(full, at[order][back], -1), at[order] - reach) + 1
+        size = len(codes) + 2
+        held = np.cumsum(np.bincount(np.maximum(low, 0), minlength=size) - np.bincount(at + 1, minlength=size))
+        return at[near & (held[at] >= need)].tolist()
+
+    def fits(self, name: str, words: list, matches: list[tuple[int, int]]) -> bool:
+        """Whether the aligned words are enough, and are this license's and no relative's."""
+        template = self.words[name]
+        if len(matches) < self.least * len(template) or not self.telling[name] <= {template[j] for _, j in matches}:
+            return False
+        aligned = {i for i, _ in matches}
+        return not any(words[i] in self.changing[name] and i not in aligned for i in range(matches[0][0], matches[-1][0]))
 
     def find(self, text: str | None) -> list[dict]:
-        """Every notice in the text, with its coverage and its first and last word's places."""
+        """The best notice at each place of the text, with its coverage and its first and last word's places."""
         words = words_of(text)
         codes = np.fromiter((self.number.get(w, len(self.number)) for w in words), np.int64, len(words))
         known = np.flatnonzero(codes < len(self.number))
+        present = np.bincount(codes, minlength=len(self.number) + 1) > 0
         found = []
         for name, template in self.words.items():
-            at = known[self.member[name][codes[known]]]
+            if len(known) < self.least * len(template) or not present[self.needed[name]].all():
+                continue
             reach = len(template) + len(template) // 4
-            # a window can only reach the coverage if it holds as many of the template's words
-            enough = np.searchsorted(at, at + reach) - np.arange(len(at)) >= self.least * len(template)
-            done = -1
-            for start in at[enough].tolist():
-                if start <= done:
+            done, next_ = -1, 0
+            for start in self.starts(name, codes, known, reach):
+                if start <= done or start < next_:
                     continue
+                # a long notice lies in the reach of many starts
+                next_ = start + max(1, len(template) // 50)
                 matches = [(start + i, j) for i, j in align(words[start:start + reach], template)]
                 if len(matches) >= self.least * len(template):
                     matches = whole_notice(words, template, matches, done + 1)
-                numbers = {i for i, w in enumerate(template) if w.isdigit()}
-                if len(matches) >= self.least * len(template) and numbers <= {j for _, j in matches}:
+                if self.fits(name, words, matches):
                     done = matches[-1][0]
-                    found.append({"license": name.split()[0], "coverage": len(matches) / len(template), "first_word": matches[0][0], "last_word": done})
-        return sorted(found, key=lambda x: (x["first_word"], x["license"]))
+                    found.append((len(matches), {"license": name.split()[0], "coverage": len(matches) / len(template), "first_word": matches[0][0], "last_word": done}))
+        best = []
+        for _, x in sorted(found, key=lambda f: (-f[0], -f[1]["coverage"], f[1]["license"])):
+            if all(x["last_word"] < y["first_word"] or x["first_word"] > y["last_word"] for y in best):
+                best.append(x)
+        return sorted(best, key=lambda x: x["first_word"])
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
     """``docs`` with licenses: an array of (license, coverage, first_word, last_word) for each text.
 
-    A notice is found where at least ``least`` of its words, and all its
-    numbers, align with the text; words are compared without case and
-    punctuation and counted from 0.  NULL, empty and unlicensed texts get an
+    A notice is found where at least ``least`` of its words, and all that tell
+    it from its relatives, align with the text; of notices that overlap, the one
+    with most words stays.  Words are compared without case and punctuation and
+    counted from 0.  NULL, empty and unlicensed texts get an
     empty array.  Other columns and repeated rows stay; an earlier column named
     licenses is replaced.
     """
