@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.common import let, read_table, running_sum
+from paddock.llm.licenses import NOTICES
 
 #: Each kind's pattern, the group whose length counts, and its least length.  Spans at the same place come in this order.
 KINDS = {
@@ -19,6 +23,12 @@ RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Strings that the Markov models judge.
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
+#: Log-likelihood ratio for each character from which a string is random, also where its sum is small.
+PER_CHARACTER = 0.5
+#: Characters that keys are written in: capitals, small letters or both with digits, base64, and hexadecimal.
+KEY_ALPHABETS = (ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62], ALPHABET[:62], ALPHABET[:64], "0123456789abcdef")
+#: Random strings made of each alphabet.
+KEYS_EACH = 2000
 #: Texts from which the models' samples are taken, about.
 TRAINING_TEXTS = 2000
 
@@ -90,12 +100,40 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     return let(codes, lambda c: F.aggregate(steps(c), F.lit(0.0), lambda total, at: total + F.get(table, at)))
 
 
+def identifiers() -> list[str]:
+    """Names as programs and addresses have them, put together from English words, and ruled lines."""
+    words = sorted({w.lower() for text in NOTICES.values() for w in re.findall("[A-Za-z]{3,}", text)})
+    names = []
+    for i, a in enumerate(words):
+        b, c, n = words[(i * 7 + 3) % len(words)], words[(i * 13 + 5) % len(words)], i % 100
+        names += [a + b.title() + c.title(), f"{a.title()}{b.title()}{n}", f"{a}_{b}_{c}".upper(), f"{a}_{b}_{n}", f"{a}/{b}/{c}", f"{a}-{b}-{c}",
+                  f"{a}/{b.title()}{c.title()}"]
+    return names + [c * 2000 for c in "-_/+"]
+
+
+def random_keys() -> list[str]:
+    """Strings of 40 characters of every alphabet of keys, the same in each run."""
+    keys = []
+    for i in range(KEYS_EACH):
+        for alphabet in KEY_ALPHABETS:
+            number, key = int.from_bytes(hashlib.sha256(f"{i} {alphabet}".encode()).digest()), ""
+            while len(key) < 40:
+                number, at = divmod(number, len(alphabet))
+                key += alphabet[at]
+            keys.append(key)
+    return keys
+
+
 def labelled_samples(docs: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
-    """(text, label) made from about ``texts`` different texts, picked by their hash.
+    """(text, label) made from about ``texts`` different texts, picked by their hash, and from keys and identifiers of many kinds.
 
-    Random strings are the texts' own digests in base64 and hexadecimal;
-    ordinary ones are the words of eight letters and more.
+    Random strings are ``random_keys`` and the texts' own digests in base64 and
+    hexadecimal; ordinary ones are ``identifiers`` and the texts' words of eight
+    letters and more.
     """
+    random, ordinary = random_keys(), identifiers()
+    made = docs.sparkSession.createDataFrame(pa.table({
+        "text": random + ordinary, "label": pa.array([1] * len(random) + [0] * len(ordinary), pa.int32())}))
     share = min(1.0, texts / max(1, docs.count()))
     some = docs.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) & F.col("text").isNotNull()).select("text").distinct()
     digest = F.sha2("text", 256)
@@ -103,20 +141,21 @@ def labelled_samples(docs: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
     return some.select(F.explode(F.concat(
         F.array(*(F.struct(x.alias("text"), F.lit(1).alias("label")) for x in (F.rtrim(F.base64(F.unhex(digest)), F.lit("=")), digest))),
         F.transform(words, lambda w: F.struct(w.alias("text"), F.lit(0).alias("label"))),
-    )).alias("s")).select("s.*")
+    )).alias("s")).select("s.*").union(made)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], least: float = 20.0) -> DataFrame:
     """``docs`` with known and random, each an array of (start, rank, end, kind).
 
     ``known`` has the spans of the known shapes; ``random`` those of strings of
-    16 characters and more whose log-likelihood ratio is ``least`` or higher,
-    which may lie over known ones.  Places count characters from 0, the end
+    16 characters and more whose log-likelihood ratio is ``least`` or higher, or
+    ``PER_CHARACTER`` for each character, which may lie over known ones.  Places count characters from 0, the end
     exclusive.  NULL and empty texts have no spans.  Other columns and repeated
     rows stay; earlier columns of these two names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    is_random = lambda value: likelihood_ratio(value, ratios) >= least
+    # without samples all ratios are 0, and nothing is random
+    is_random = lambda value: likelihood_ratio(value, ratios) >= F.least(F.lit(least), PER_CHARACTER * F.length(value))
     candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     random = F.when(F.exists(candidates, is_random), spans(text, f"({CANDIDATE})", RANDOM, len(KINDS), accept=is_random))
     return docs.withColumns({"known": known_spans(text), "random": F.coalesce(random, F.array().cast(EMPTY_SPANS))})

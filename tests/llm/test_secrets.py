@@ -57,6 +57,21 @@ def test_random_strings_are_added(spark):
     assert row.spans == "random:6:26" and row.base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_kinds_of_keys_and_names(spark):
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    ratios = learn_models(labelled_samples(docs))
+    rng = random.Random(12)
+    alphabets = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnopqrstuvwxyz0123456789"]
+    keys = ["".join(rng.choices(a, k=n)) for a in alphabets for n in (20, 24) for _ in range(100)]
+    names = ["org/wiki/Python/library", "src/main/java/com/example", "getElementsByClassName", "MAX_CONNECTION_TIMEOUT_MS", "HttpServletRequestWrapper",
+             "usr/local/lib/python3/site-packages", "wp-content/uploads/2019/07/header", "XMLHttpRequestEventTarget", "2024-01-15-weekly-meeting-notes",
+             "-" * 40, "_" * 20]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(keys + names)), "doc_id long, text string"), ratios).select("doc_id", F.size("random").alias("n")).collect()
+    found = {r.doc_id for r in rows if r.n}
+    assert len([i for i in found if i < len(keys)]) > 0.98 * len(keys)
+    assert [names[i - len(keys)] for i in found if i >= len(keys)] == []
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(docs, learn_models(labelled_samples(docs))).collect() == []
