@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from paddock.llm.common import ranges, read_table, stored
 from paddock.llm.sentencepiece_bpe import SPACE, parts, read_model
 
 #: Parts of texts that a worker remembers, and the longest that it does.
-REMEMBERED, LONGEST = 150_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 #: Most rows of the broadcast table of frequent id pairs.
 FREQUENT_PAIRS = 200_000
 #: A space after a character that is no white space, with another such character somewhere behind it.
@@ -41,23 +41,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(spans: list[tuple[int, int]], raw: list[bytes]) -> list[int]:
-    """Byte offset where each token ends, from the tokenizer's spans in bytes and what the tokens decode to.
+def token_ends(start: np.ndarray, stop: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Byte offset where each token ends, from the tokenizer's spans in bytes and how many bytes the tokens decode to.
 
-    A span as long as the token's bytes covers whole characters and is taken;
-    any other belongs to a part of a character, which follows the token before.
+    A span as long as the token's bytes covers whole characters, so its end is
+    taken.  Any other belongs to a part of a character, which follows the last
+    such end with the bytes in between.
     """
-    end, ends = 0, []
-    for (start, stop), own in zip(spans, raw):
-        end = stop if stop - start == len(own) else end + len(own)
-        ends.append(end)
-    return ends
-
-
-def common_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """Tokens of each side up to every byte where tokens of both end."""
-    at = {end: i for i, end in enumerate(b_ends, 1)}
-    return [(i, at[end]) for i, end in enumerate(a_ends, 1) if end in at]
+    exact = np.where(stop - start == length, np.arange(len(stop)), -1)
+    last, total = np.maximum.accumulate(exact), np.cumsum(length)
+    return np.where(exact >= 0, stop, total + np.where(last >= 0, stop[last] - total[last], 0))
 
 
 class Aligner:
@@ -78,6 +71,7 @@ class Aligner:
         byte, n = byte_alphabet(), self.b.vocab_size()
         self.a_bytes = [bytes(byte.get(c, 0x3F) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i in range(n) for p in [self.b.id_to_piece(i)]]
+        self.a_length, self.b_length = np.array([len(x) for x in self.a_bytes]), np.array([len(x) for x in self.b_bytes])
         if any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(n)):
             raise ValueError("only SentencePiece models with spaces at the start of pieces alone are supported")
         self._forget()
@@ -89,42 +83,69 @@ class Aligner:
 
     def learn(self, new: list[str]) -> None:
         """Aligns parts of texts; each starts with a space."""
-        pairs, times, sizes = [], [], []
-        pieces = self.b.encode([part[1:] for part in new], return_type="proto", num_threads=1)
-        for part, a, b in zip(new, self.a.encode_batch(new, add_special_tokens=False), pieces):
-            groups, links, size = self._aligned(part, a, b.pieces)
-            pairs += links
-            times += links.values()
-            sizes.append((len(links), *size))
-            self.groups.append(groups)
-        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.flat_pairs = np.append(self.flat_pairs, np.array(pairs, np.int64))
-        self.flat_times = np.append(self.flat_times, np.array(times, np.int64))
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 6)])
-
-    def _aligned(self, part: str, a, b) -> tuple[str, Counter, tuple]:
-        raw, a_ids, b_ids = part.encode(), a.ids, [p.id for p in b]
-        a_raw, b_raw = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_raw) != raw or b"".join(b_raw) != raw:
-            return "", Counter(), (0, 0, 0, 0, 1)
-        spans = a.offsets
-        if len(raw) != len(part):
-            at = [0, *accumulate(len(c.encode()) for c in part)]
-            spans = [(at[start], at[end]) for start, end in spans]
-        # the first piece holds the space that the library puts in front, the others come one byte later
-        b_spans = [(p.begin + 1, p.end + 1) for p in b]
-        b_spans[0] = (0, b_spans[0][1])
-        links, texts, n_links, i, j = Counter(), [], 0, 0, 0
-        for to_i, to_j in common_groups(token_ends(spans, a_raw), token_ends(b_spans, b_raw)):
-            own_a, own_b = a_ids[i:to_i], b_ids[j:to_j]
-            texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            n_links += len(own_a) * len(own_b)
-            own_b = Counter(own_b).items()
-            for x, n in Counter(own_a).items():
-                for y, m in own_b:
-                    links[x * len(self.b_bytes) + y] += n * m
-            i, j = to_i, to_j
-        return ";".join(texts), links, (len(a_ids), len(b_ids), len(texts), n_links, 0)
+        a = self.a.encode_batch(new, add_special_tokens=False)
+        b = [x.pieces for x in self.b.encode([part[1:] for part in new], return_type="proto", num_threads=1)]
+        a_ids, b_ids = [x.ids for x in a], [[p.id for p in x] for x in b]
+        spelled = [self._spell(x, self.a_bytes) == part == self._spell(y, self.b_bytes) for part, x, y in zip(map(str.encode, new), a_ids, b_ids)]
+        if not all(spelled):
+            self._remember([part for part, fits in zip(new, spelled) if not fits], [""] * spelled.count(False), np.array([[0, 0, 0, 0, 0, 1]] * spelled.count(False)))
+            new, a, b, a_ids, b_ids = (list(compress(x, spelled)) for x in (new, a, b, a_ids, b_ids))
+        if new:
+            self._align(new, [x.offsets for x in a], a_ids, [[p.end for p in x] for x in b], b_ids)
+
+    @staticmethod
+    def _spell(ids: list[int], table: list[bytes]) -> bytes:
+        return b"".join([table[i] for i in ids])
+
+    def _remember(self, parts: list[str], groups: list[str], sizes: np.ndarray, pairs=(), times=()) -> None:
+        self.known.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts))))
+        self.groups += groups
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat_pairs, self.flat_times = np.append(self.flat_pairs, pairs).astype(np.int64), np.append(self.flat_times, times).astype(np.int64)
+
+    def _align(self, new: list[str], a_spans: list, a_ids: list, b_stops: list, b_ids: list) -> None:
+        """Aligns all parts at once, as if they were one text; every part ends a group."""
+        flat = lambda lists, width=1: np.array(list(chain.from_iterable(lists)), np.int64).reshape(-1, width).T
+        numbers, n = np.arange(len(new)), len(new)
+        raw = np.frombuffer("".join(new).encode(), np.uint8)
+        characters = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))
+        last_character = np.cumsum([len(part) for part in new])
+        part_end = characters[last_character]
+        part_start, first_character = np.append(0, part_end[:-1]), np.append(0, last_character[:-1])
+        n_a, n_b = np.array([len(x) for x in a_ids]), np.array([len(x) for x in b_ids])
+
+        # one side counts in characters; the other in bytes, without the space that its library puts in front, and each of its spans starts where the last ended
+        (start, stop), (a,) = flat(a_spans, 2) + np.repeat(first_character, n_a), flat(a_ids)
+        a_end = token_ends(characters[start], characters[stop], self.a_length[a])
+        (stop,), (b,) = flat(b_stops) + np.repeat(part_start, n_b) + 1, flat(b_ids)
+        b_end = token_ends(np.append(0, stop[:-1]), stop, self.b_length[b])
+
+        ends = np.intersect1d(a_end, b_end, assume_unique=True)
+        a_group, b_group, part = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end), np.searchsorted(part_end, ends)
+        # distinct ids of a group meet each other once, however often they stand in it
+        a_key, a_times = np.unique(a_group * len(self.a_length) + a, return_counts=True)
+        b_key, b_times = np.unique(b_group * len(self.b_length) + b, return_counts=True)
+        group, own_b = a_key // len(self.a_length), np.bincount(b_key // len(self.b_length), minlength=len(ends))
+        partner = ranges((np.cumsum(own_b) - own_b)[group], own_b[group])
+        pair = np.repeat(a_key % len(self.a_length), own_b[group]) * len(self.b_length) + b_key[partner] % len(self.b_length)
+        span = len(self.a_length) * len(self.b_length)
+        key, which = np.unique(np.repeat(part[group], own_b[group]) * span + pair, return_inverse=True)
+        times = np.bincount(which, np.repeat(a_times, own_b[group]) * b_times[partner]).astype(np.int64)
+
+        count = lambda parts, weights=None: np.bincount(parts, weights, minlength=n).astype(np.int64)
+        sizes = np.stack([count(key // span), n_a, n_b, count(part), count(key // span, times), np.zeros(n, np.int64)], axis=1)
+        self._remember(new, self._texts(a, b, a_group, b_group, np.cumsum(n_a + n_b)), sizes, key % span, times)
+
+    def _texts(self, a, b, a_group, b_group, last) -> list[str]:
+        """The groups of each part as text; ``last`` counts the tokens of both sides up to the end of each part."""
+        side = np.append(2 * a_group, 2 * b_group + 1)
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        first = np.append(True, side[1:] != side[:-1])
+        mark = np.where(first, np.where(side % 2, "|", ";"), ",").tolist()
+        ids = list(map(str, np.append(a, b)[order].tolist()))
+        written = list(map(add, mark, ids))
+        return ["".join(written[i:j])[1:] for i, j in zip([0, *last], last)]
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Tokens of either side, groups, links, the groups' text, distinct linked pairs and how often each occurs, text by text."""
@@ -132,7 +153,8 @@ class Aligner:
             self._forget()
         cut = [CUT.split(" " + t) if t else [] for t in texts]
         new = list(set().union(*cut).difference(self.known))
-        self.learn(new)
+        if new:
+            self.learn(new)
         first = np.cumsum(self.sizes[:, 0]) - self.sizes[:, 0]
         for own in cut:
             numbers = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
