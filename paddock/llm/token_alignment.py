@@ -3,9 +3,8 @@
 One side is a byte-level BPE of the tokenizers library, the other a
 SentencePiece BPE.  Their own spans give coarse cuts; tokens that are only
 part of a character, and pieces that stand for single bytes, are placed by the
-bytes they decode to.  Both tokenizers start a new token at a space after
-another character, so texts are cut there and each distinct part is aligned
-once in a worker's memory.
+bytes they decode to.  Texts are cut where both tokenizers always start a new
+token, and each distinct part is aligned once in a worker's memory.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ from paddock.llm.sentencepiece_bpe import SPACE, parts, read_model
 REMEMBERED, LONGEST = 500_000, 64
 #: Most rows of the broadcast table of frequent id pairs.
 FREQUENT_PAIRS = 200_000
-#: A space after a character that is no white space, with another such character somewhere behind it.
-CUT = re.compile(r"(?<=\S)(?= +\S)")
+#: Places where both tokenizers start a new token, whatever stands further off: at spaces behind other text, at a sign
+#: or line break behind a letter, and behind a single line break.
+CUT = re.compile(r"(?<=\S)(?= +\S)|(?<=[^\W\d_²])(?=[\n!-/:-@])|(?<=\S\n)(?=\S)")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -72,8 +72,10 @@ class Aligner:
         self.a_bytes = [bytes(byte.get(c, 0x3F) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i in range(n) for p in [self.b.id_to_piece(i)]]
         self.a_length, self.b_length = np.array([len(x) for x in self.a_bytes]), np.array([len(x) for x in self.b_bytes])
-        if any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(n)):
-            raise ValueError("only SentencePiece models with spaces at the start of pieces alone are supported")
+        self.front = len(self.b.encode("\n"))
+        whole = [self.b_bytes[i].decode() for i in range(n) if not self.b.is_byte(i) and not self.b.is_control(i) and not self.b.is_unknown(i)]
+        if any(CUT.search(p) or "\n" in p for p in whole):
+            raise ValueError("the SentencePiece model has pieces that cross the start of a word")
         self._forget()
 
     def _forget(self) -> None:
@@ -82,9 +84,9 @@ class Aligner:
         self.flat_pairs, self.flat_times, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 6), np.int64)
 
     def learn(self, new: list[str]) -> None:
-        """Aligns parts of texts; each starts with a space."""
+        """Aligns parts of texts, one behind a line break each, which no piece holds."""
         a = self.a.encode_batch(new, add_special_tokens=False)
-        b = [x.pieces for x in self.b.encode([part[1:] for part in new], return_type="proto", num_threads=1)]
+        b = [x.pieces[self.front:] for x in self.b.encode([f"\n{part}" for part in new], return_type="proto", num_threads=1)]
         a_ids, b_ids = [x.ids for x in a], [[p.id for p in x] for x in b]
         spelled = [self._spell(x, self.a_bytes) == part == self._spell(y, self.b_bytes) for part, x, y in zip(map(str.encode, new), a_ids, b_ids)]
         if not all(spelled):
@@ -114,10 +116,10 @@ class Aligner:
         part_start, first_character = np.append(0, part_end[:-1]), np.append(0, last_character[:-1])
         n_a, n_b = np.array([len(x) for x in a_ids]), np.array([len(x) for x in b_ids])
 
-        # one side counts in characters; the other in bytes, without the space that its library puts in front, and each of its spans starts where the last ended
+        # one side counts in characters; the other in bytes behind a line break, and each of its spans starts where the last ended
         (start, stop), (a,) = flat(a_spans, 2) + np.repeat(first_character, n_a), flat(a_ids)
         a_end = token_ends(characters[start], characters[stop], self.a_length[a])
-        (stop,), (b,) = flat(b_stops) + np.repeat(part_start, n_b) + 1, flat(b_ids)
+        (stop,), (b,) = flat(b_stops) + np.repeat(part_start, n_b) - 1, flat(b_ids)
         b_end = token_ends(np.append(0, stop[:-1]), stop, self.b_length[b])
 
         ends = np.intersect1d(a_end, b_end, assume_unique=True)
