@@ -57,6 +57,8 @@ def test_conform_pads_narrow_and_refuses_wide(spark, scratch):
     assert [(r.id, r.year, r.round, r.url, r.accepted) for r in rows] == [(1, 1950, 1, None, True), (2, 1950, 3, None, True)]
     w = C.conform_by_position(spark, wide, spec).collect()
     assert [(r.id, r.year, r.accepted) for r in w] == [(3, None, False)]
+    one_wide_row = _write(os.path.join(scratch, "row.csv"), "a,b,c\n4,1950,1\n5,1950,1,,,,,,,lost\n")
+    assert [(r.id, r.year, r.accepted) for r in C.conform_by_position(spark, one_wide_row, spec).collect()] == [(4, 1950, True), (5, None, False)]
 
 
 def test_infer_types(spark, scratch):
@@ -206,6 +208,7 @@ def test_folder_loads_like_an_archive_of_the_same_files(spark, scratch):
         "seasons.csv": "year,url\n1950,u\n1951,\\N\n",
         "races.csv": "a,b,c,d,e,f,g,h\n1,1950,1,4,GP,1950-05-13,\\N,u,extra\n",
         "constructors.csv": "id,ref,name,nat,url\n" + f'1,r,"{"n" * 200}",\\N,u\n',
+        "circuits.csv": "a,b,c,d,e,f,g,h,i\n1,ref,Ring,,,1,2,3,u,,lost\n",
     }
     folder, archive = os.path.join(scratch, "csv"), os.path.join(scratch, "all.zip")
     os.makedirs(folder)
@@ -216,7 +219,7 @@ def test_folder_loads_like_an_archive_of_the_same_files(spark, scratch):
     houses = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     done = [sorted(map(tuple, load(spark, path, house).collect())) for load, path, house in
             ((load_folder, folder, houses[0]), (load_archive, archive, houses[1]))]
-    assert done[0] == done[1] == [("constructors", 1, 0, True, 1, 0), ("finish_status", 2, 0, True, 2, 0),
+    assert done[0] == done[1] == [("circuits", 1, 1, False, 0, 0), ("constructors", 1, 0, True, 1, 0), ("finish_status", 2, 0, True, 2, 0),
                                   ("races", 1, 1, False, 0, 0), ("seasons", 2, 1, False, 0, 0)]
     for house in houses:
         assert {r.status for r in read_stored(spark, house, "finish_status").collect()} == {"Fin\nished", "\\N2"}
