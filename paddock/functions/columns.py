@@ -76,6 +76,11 @@ def ts_ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_now() -> str:
+    """The current time (UTC) to the microsecond, as text."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def recent_race(date_col, as_of: str | None = None, years: int = 5) -> Column:
     """A race counts as recent when it is at most ``years`` 365-day years old at ``as_of``, by default now (UTC).
 
@@ -83,6 +88,5 @@ def recent_race(date_col, as_of: str | None = None, years: int = 5) -> Column:
     later dates, including future ones, pass and a NULL date never does.
     The plain range form lets Parquet min/max statistics skip row groups.
     """
-    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    bound = ts_ntz(as_of) - F.make_dt_interval(F.lit(365 * years + 1))
+    bound = ts_ntz(as_of or utc_now()) - F.make_dt_interval(F.lit(365 * years + 1))
     return col_(date_col) > bound

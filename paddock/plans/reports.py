@@ -17,12 +17,11 @@ the stored-table runs do so with a fixed date.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import recent_race, round_ratio
+from paddock.functions.columns import recent_race, round_ratio, utc_now
 from paddock.operators.rows import first_by
 from paddock.sources.tables import Tables
 
@@ -159,7 +158,7 @@ def recent_reports(results, races, drivers, lap_times, as_of=None) -> DataFrame:
     than one team, ``n`` its count of fastest laps or races.  Without ``as_of``
     the clock is read once, for all three.
     """
-    as_of = as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    as_of = as_of or utc_now()
     none = F.lit(None)
 
     def rows(report: str, df: DataFrame, driver_id, forename, surname, value: str, n) -> DataFrame:

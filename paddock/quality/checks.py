@@ -10,7 +10,6 @@ task.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,16 +18,16 @@ from pyspark.sql import types as T
 
 from paddock.functions.columns import is_null_token
 from paddock.schema import EDGES, SOURCE_TABLES, TABLES
-from paddock.sources.tables import Tables, table_path
+from paddock.sources.tables import Tables, path_exists, table_path
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def present_tables(folder: str, names=None) -> list[str]:
-    names = names or SOURCE_TABLES
-    return [n for n in names if "://" in folder or os.path.exists(table_path(folder, n))]
+def present_tables(spark: SparkSession, folder: str, names=None) -> list[str]:
+    """Those of the tables that ``folder``, any path Spark can read, holds."""
+    return [n for n in names or SOURCE_TABLES if path_exists(spark, table_path(folder, n, spark))]
 
 
 def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -268,7 +267,7 @@ _NORMALIZED = ["circuits", "constructors", "races", "drivers", "results", "quali
 
 def _all(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
     t = Tables(spark, folder)
-    return {n: t[n] for n in present_tables(folder, names)}
+    return {n: t[n] for n in present_tables(spark, folder, names)}
 
 
 def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,5 +100,5 @@ def test_leaderboard_sorted(spark):
 
 def test_recent_races_count_back_from_now(spark):
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    races = spark.createDataFrame([(days, now - timedelta(days=days)) for days in (-5, 3, 1820, 1830)], "id long, date timestamp_ntz")
-    assert {r.id for r in races.where(recent_race("date")).collect()} == {-5, 3, 1820}
+    races = spark.createDataFrame([(days, now - timedelta(days=days)) for days in (-5, 3, 1825, 1826, 1830)], "id long, date timestamp_ntz")
+    assert {r.id for r in races.where(recent_race("date")).collect()} == {-5, 3, 1825}

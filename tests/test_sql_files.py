@@ -1,8 +1,11 @@
+from datetime import datetime, timezone
+
 import pytest
 from table_helpers import assert_same_rows, data_dir
 
+from paddock.load.loader import create_tables
 from paddock.plans import ratings, reports
-from paddock.plans.report_sql import report_pack, sql_report
+from paddock.plans.report_sql import report_pack, run_report_folder, sql_report, write_report_pack
 from paddock.sources.tables import Tables, register_catalog_tables
 
 JOBS = {
@@ -16,7 +19,29 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_sql_files_give_the_reports_rows(spark, name, scale):
     folder = data_dir(scale)
-    assert_same_rows(sql_report(spark, folder, report_pack()[name]).collect(), JOBS[name](spark, folder).collect())
+    assert_same_rows(sql_report(spark, folder, report_pack()[name], as_of="2025-01-01 00:00:00").collect(), JOBS[name](spark, folder).collect())
+
+
+def test_one_file_answers_for_several_moments(spark):
+    races = Tables(spark, data_dir()).races
+    count = "SELECT count(*) FROM races WHERE date < report_time AND year >= :first"
+    early, late = (sql_report(spark, data_dir(), count, args={"first": year}, as_of=as_of) for year, as_of in ((1960, "1990-01-01"), (2000, "2010-01-01")))
+    assert early.first()[0] == races.where("date < '1990-01-01' AND year >= 1960").count() > 0
+    assert late.first()[0] == races.where("date < '2010-01-01' AND year >= 2000").count() > 0
+
+
+def test_files_of_a_batch_share_the_clock(spark, scratch):
+    sql, out = f"{scratch}/sql", f"{scratch}/out"
+    write_report_pack(sql, {f"{name}.sql": "SELECT report_time AS moment, :team AS team" for name in ("a", "b")})
+    before = datetime.now(timezone.utc).replace(tzinfo=None)
+    assert run_report_folder(spark, sql, f"file:{data_dir()}", out, args={"team": "x"}).count() == 2
+    moments = [spark.read.csv(f"{out}/{name}.csv", header=True, inferSchema=False).first() for name in ("a", "b")]
+    assert moments[0] == moments[1] and moments[0].team == "x" and before <= datetime.fromisoformat(moments[0].moment)
+
+
+def test_tables_are_created_with_their_namespace(spark, scratch):
+    create_tables(spark, f"{scratch}/house", database="created")
+    assert spark.table("created.results").count() == 0 and spark.catalog.tableExists("created.seasons")
 
 
 def test_tables_of_others_stay_registered(spark, scratch):
