@@ -8,6 +8,8 @@ import pytest
 from table_helpers import data_dir, duck
 from pyspark.sql import functions as F
 
+from paddock.load.refresh import full_refresh
+from paddock.plans.report_sql import write_report_pack
 from paddock.load.loader import create_tables, load_archive, load_folder, merge_upsert, read_stored
 from paddock.operators.ordering import rank_by, row_index
 from paddock.schema import TABLES
@@ -227,3 +229,13 @@ def test_folder_loads_like_an_archive_of_the_same_files(spark, scratch):
     with pytest.raises(UnknownFiles, match="notes.csv"):
         load_folder(spark, folder, os.path.join(scratch, "c"))
     assert not os.path.exists(os.path.join(scratch, "c"))
+
+
+def test_refresh_loads_and_reports(spark, scratch):
+    # Made-up archive: one table passes, one misses a required value.
+    archive = _zip(os.path.join(scratch, "all.zip"), {"seasons.csv": "year,url\n1950,u\n1951,u\n", "status.csv": "id,status\n1,\n"})
+    write_report_pack(os.path.join(scratch, "sql"), {"years.sql": "SELECT year FROM seasons ORDER BY year", "late.sql": "SELECT 1 WHERE report_time < '2000-01-01'"})
+    house, out = os.path.join(scratch, "house"), os.path.join(scratch, "out")
+    rows = {(r.kind, r.name): r.rows for r in full_refresh(spark, archive, house, os.path.join(scratch, "sql"), out, database="refreshed").collect()}
+    assert (rows["table", "finish_status"], rows["report", "years"], rows["report", "late"]) == (0, 2, 0)
+    assert spark.table("refreshed.seasons").count() == 2
