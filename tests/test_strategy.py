@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from table_helpers import assert_matches_sql, assert_same_rows, data_dir
 
 from paddock.plans import coverage as C
+from paddock.plans import records as R
 from paddock.plans import strategy as S
 from paddock.plans.reports import recent_reports
 from paddock.plans.team_ratings import constructor_pagerank
@@ -17,6 +18,8 @@ CASES = [
     (S.undercuts_job, S.UNDERCUTS_SQL),
     (C.race_coverage_job, C.RACE_COVERAGE_SQL),
     (C.team_spells_job, C.TEAM_SPELLS_SQL),
+    (R.win_record_history_job, R.WIN_RECORD_HISTORY_SQL),
+    (R.overtakes_job, R.OVERTAKES_SQL),
 ]
 
 
@@ -68,3 +71,12 @@ def test_undercut(spark):
     laps = spark.createDataFrame(places, "race_id long, driver_id long, lap int, position double")
     stops = spark.createDataFrame([(1, 2, 1, 4.0), (1, 1, 1, 5.0)], "race_id long, driver_id long, stop int, lap double")
     assert [tuple(r) for r in S.undercuts(laps, stops).collect()] == [(1, 2, 1, 1, 4, 5, True)]
+
+
+def test_shared_wins_raise_the_record_together(spark):
+    # Made-up winners: races 1 to 4 by date 1, 3, 2, 4; two drivers share race 2, and race 5 has no date.
+    results = spark.createDataFrame([(1, 7, 1.0), (3, 8, 1.0), (2, 7, 1.0), (2, 8, 1.0), (2, 8, 1.0), (4, 9, 1.0), (4, 8, 2.0), (5, 9, 1.0)],
+                                    "race_id long, driver_id long, position double")
+    races = spark.createDataFrame([(1, "2000-01-01"), (3, "2000-01-02"), (2, "2000-01-03"), (4, "2000-01-04"), (5, None)], "id long, day string")
+    rows = R.win_record_history(results, races.selectExpr("id", "CAST(day AS TIMESTAMP_NTZ) AS date")).collect()
+    assert sorted(map(tuple, rows)) == [(1, 7, 1, 0, True), (2, 7, 2, 1, True), (2, 8, 2, 1, True), (3, 8, 1, 1, False)]
