@@ -210,7 +210,7 @@ def qualifying_race_pace(qualifying: DataFrame, lap_times: DataFrame) -> DataFra
         .filter(F.col("quali_ms").isNotNull())
     )
     race = (
-        distinct_rows(lap_times).filter(F.col("miliseconds").isNotNull())
+        distinct_rows(lap_times.filter(F.col("miliseconds").isNotNull()).repartition("race_id"))
         .groupBy("race_id", "driver_id").agg(F.median("miliseconds").cast("double").alias("race_median_ms"))
     )
     return quali.join(race, ["race_id", "driver_id"]).select(

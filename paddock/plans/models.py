@@ -140,39 +140,24 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, holdout_every: int =
     laps either side; without such laps it falls back to the car's median
     in that race, then the race's median, then the circuit's approximate
     median (a mergeable sketch, since one circuit can hold any share of all
-    laps).  Laps
-    two either side are found by an equi-join on generated lap numbers, not
-    by pairing every lap of a car with every other.
+    laps).  Laps are dealt out by race once, and all but the circuit's median
+    come from windows within a race.
     """
     laps = lap_times.filter(F.col("lap").isNotNull() & F.col("miliseconds").isNotNull()).select(
-        "race_id", "driver_id", "lap", "miliseconds")
-    held = F.col("lap") % holdout_every == 0
-    train = laps.filter(~held)
-    test_rows = laps.filter(held).select("race_id", "driver_id", "lap")
-    test = test_rows.distinct()
-    offsets = F.explode(F.array(*[F.lit(o) for o in (-2, -1, 1, 2)])).alias("offset")
-    near = (
-        test.select("race_id", "driver_id", "lap", offsets)
-        .withColumn("near_lap", F.col("lap") + F.col("offset"))
-        .join(train.select("race_id", "driver_id", F.col("lap").alias("near_lap"), "miliseconds"),
-              ["race_id", "driver_id", "near_lap"])
-        .groupBy("race_id", "driver_id", "lap").agg(F.median("miliseconds").alias("near"))
-    )
-    car = train.groupBy("race_id", "driver_id").agg(F.median("miliseconds").alias("car"))
-    race = train.groupBy("race_id").agg(F.median("miliseconds").alias("race"))
+        "race_id", "driver_id", "lap", "miliseconds").withColumn("train", F.when(F.col("lap") % holdout_every != 0, F.col("miliseconds")))
+    car, race = Window.partitionBy("race_id", "driver_id"), Window.partitionBy("race_id")
     circuit_of = races.select(F.col("id").alias("race_id"), "circuit_id")
-    circuit = train.join(circuit_of, "race_id").groupBy("circuit_id").agg(
-        F.percentile_approx("miliseconds", 0.5, 10_000).alias("circuit"))
-    predicted = (
-        test.join(near, ["race_id", "driver_id", "lap"], "left")
-        .join(car, ["race_id", "driver_id"], "left")
-        .join(race, "race_id", "left")
-        .join(circuit_of, "race_id", "left")
-        .join(circuit, "circuit_id", "left")
-        .select("race_id", "driver_id", "lap",
-                F.coalesce("near", "car", "race", "circuit").cast("double").alias("predicted_ms"))
+    circuit = laps.join(circuit_of, "race_id").groupBy("circuit_id").agg(F.percentile_approx("train", 0.5, 10_000).alias("circuit"))
+    near, n = F.array_sort("near"), F.size("near")
+    near = (F.get(near, F.floor((n - 1) / 2).cast("int")) + F.get(near, F.floor(n / 2).cast("int"))) / 2
+    held = (
+        laps.repartition("race_id")
+        .withColumn("race", F.median("train").over(race)).withColumn("car", F.median("train").over(car))
+        .withColumn("near", F.collect_list("train").over(car.orderBy("lap").rangeBetween(-2, 2)))
+        .where("train IS NULL").withColumn("near", F.when(n > 0, near))
     )
-    return test_rows.join(predicted, ["race_id", "driver_id", "lap"])
+    return held.join(circuit_of, "race_id", "left").join(circuit, "circuit_id", "left").select(
+        "race_id", "driver_id", "lap", F.coalesce("near", "car", "race", "circuit").cast("double").alias("predicted_ms"))
 
 
 def held_out_error(lap_times: DataFrame, predictions: DataFrame) -> float:

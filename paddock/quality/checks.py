@@ -75,14 +75,21 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_composite_key(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated (race_id, driver_id, lap|stop) keys of lap times and pit stops."""
+    """Repeated (race_id, driver_id, lap|stop) keys of lap times and pit stops.
+
+    Each table is read and dealt out by race once; equal rows are counted
+    there, and then the keys of what is left.
+    """
     frames = []
     for name, df in tables.items():
         key = TABLES[name].key
         if len(key) != 3:
             continue
+        complete = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+        rows = complete.repartition("race_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeated = rows.groupBy(*key).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")).filter(F.col("n_rows") > 1)
         frames.append(
-            repeated_keys(df, list(key)).select(
+            repeated.select(
                 F.lit(name).alias("table_name"), "race_id", "driver_id", F.col(key[2]).cast("int").alias("seq"),
                 F.col("n_rows").cast("long"), F.col("n_distinct_rows").cast("long"))
         )
@@ -250,11 +257,11 @@ def null_token_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def dedupe_lap_times(lap_times: DataFrame) -> DataFrame:
     """Distinct lap rows, flagged when another distinct row shares their key.
 
-    Copies collapse map-side first; the key window then sees each distinct
-    row once.
+    Laps are dealt out by race once, which serves both the comparison of
+    whole rows and that of keys.
     """
     key = ["race_id", "driver_id", "lap"]
-    distinct = lap_times.dropDuplicates()
+    distinct = lap_times.repartition("race_id").dropDuplicates()
     w = Window.partitionBy(*key)
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     return distinct.select(*lap_times.columns, (complete & (F.count(F.lit(1)).over(w) > 1)).alias("conflict"))

@@ -6,7 +6,9 @@ so that a stop and restart neither loses nor double counts a row:
 
 * aggregates run in update mode and append each micro-batch's changed rows
   to ``<sink>/_batch=<id>``, overwriting that batch's folder if the batch is
-  replayed; the current answer is each key's row from its latest batch;
+  replayed; the current answer is each key's row from its latest batch.
+  Every ``SNAPSHOT_EVERY`` batches that answer is kept as a snapshot, so a
+  read takes the newest one and the few batches after it;
 * alerts run in append mode into a file sink, whose commit log makes each
   output row appear once.
 
@@ -25,9 +27,14 @@ from pyspark.sql import functions as F
 from paddock.operators.rows import first_by, order_key
 from paddock.schema import TABLES
 from paddock.sources.csv import cast_value
+from paddock.sources.tables import path_exists
 from paddock.plans.reports import fastest_lap_rows
 
 
+#: Batches after which a view's answer is stored, to be read in place of them.
+SNAPSHOT_EVERY = 20
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A folder of Parquet files holding rows of ``table``, read as a stream."""
     schema = TABLES[table].schema
@@ -50,10 +57,25 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def latest_rows(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
-    """Current answer of a changelog sink: each key's row from its latest batch."""
-    log = spark.read.parquet(sink)
+    """Current answer of a changelog sink: each key's row from its latest batch.
+
+    To be called while no stream writes to the sink.  Batches that a snapshot
+    covers stay on disk, but are no longer read.  A snapshot counts once its
+    number is in ``_covered``, so one that was cut short is never used.
+    """
+    log, done = spark.read.parquet(sink), os.path.join(sink, "_covered")
+    covered = spark.read.parquet(done).agg(F.max("until")).first()[0] if path_exists(spark, done) else -1
+    log = log.where(F.col("_batch") > covered)
+    newest = log.agg(F.max("_batch")).first()[0]
+    if covered >= 0:
+        log = log.unionByName(spark.read.parquet(os.path.join(sink, f"_snapshot-{covered}")))
     rest = [c for c in log.columns if c not in key and c != "_batch"]
-    return first_by(log, key, [(F.col("_batch"), "desc")], rest)
+    latest = first_by(log, key, [(F.col("_batch"), "desc")], [*rest, "_batch"])
+    if newest is not None and newest - covered >= SNAPSHOT_EVERY:
+        latest.write.mode("overwrite").parquet(os.path.join(sink, f"_snapshot-{newest}"))
+        spark.range(1).select(F.lit(newest).alias("until")).coalesce(1).write.mode("append").parquet(done)
+        return latest_rows(spark, sink, key)
+    return latest.drop("_batch")
 
 
 # ------------------------------------------------------------- queries

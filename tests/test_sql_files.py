@@ -59,8 +59,14 @@ def test_unsettled_fits_raise(spark):
 
 
 def test_laps_are_shuffled_once(spark):
-    from paddock.plans import laps
-
-    for query in (laps.race_lap_summary, laps.gap_to_leader, laps.lap_position_changes, laps.slow_laps):
-        plan = query(Tables(spark, data_dir()).lap_times)._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("Exchange hashpartitioning") == 1, plan
+    from paddock.plans import laps, models, sketches
+    from paddock.quality import checks
+
+    tables = Tables(spark, data_dir())
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    for query in (laps.race_lap_summary, laps.gap_to_leader, laps.lap_position_changes, laps.slow_laps, sketches.approx_lap_quantiles,
+                  checks.dedupe_lap_times, lambda rows: checks.check_composite_key({"lap_times": rows})):
+        assert exchanges(query(tables.lap_times)) == 1
+    # one more for the qualifying times, two for the small table of circuits' medians
+    assert exchanges(laps.qualifying_race_pace(tables.qualifying, tables.lap_times)) == 2
+    assert exchanges(models.lap_time_model(tables.lap_times, tables.races)) <= 3

@@ -41,6 +41,22 @@ def test_live_fastest_lap_survives_restart(spark, scratch):
     assert got[0][:3] == (1, 3, 2)
 
 
+def test_old_batches_are_read_as_one_snapshot(spark, scratch, monkeypatch):
+    monkeypatch.setattr("paddock.streaming.live.SNAPSHOT_EVERY", 3)
+    staging, watched, sink, ckpt = (os.path.join(scratch, n) for n in ("staging", "watched", "sink", "ckpt"))
+    os.makedirs(watched)
+    rows = []
+    for i in range(8):  # made-up laps, each quicker than the last in one of three races
+        rows.append((i % 3, i, 1, 1.0, None, 1000 - i))
+        _drop(spark, rows[-1:], "lap_times", staging, watched, str(i))
+        view = live_fastest_lap(spark, watched, sink, ckpt)
+        batch = spark.createDataFrame(rows, TABLES["lap_times"].schema)
+        assert sorted(map(tuple, view.collect())) == sorted(map(tuple, fastest_laps(batch).collect()))
+    assert any("/_snapshot-5/" in f for f in view.inputFiles())
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert " > 5)" in plan.split("PartitionFilters")[1].split("]")[0]  # later batches only
+
+
 def test_live_race_order_counts_laps_once(spark, scratch):
     staging, watched, sink, ckpt = (os.path.join(scratch, n) for n in ("staging", "watched", "sink", "ckpt"))
     os.makedirs(watched)
