@@ -80,18 +80,27 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_sum(numbers: Column, block: int = 256) -> Column:
-    """Sums of the first 1, 2, ... elements of an array<long>.
+def running_sum(numbers: Column) -> Column:
+    """Sums of the first 1, 2, ... elements of an array<long>."""
+    return running(numbers, lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda x, y: x + y), lambda x, y: x + y)
 
-    Adds up whole blocks first, so a long array costs its length times
-    ``block`` and not its square.
+
+def running_max(numbers: Column) -> Column:
+    """Largest of the first 1, 2, ... elements of an array<long> of numbers from 0 up."""
+    return running(numbers, lambda a: F.coalesce(F.array_max(a), F.lit(0).cast("long")), F.greatest)
+
+
+def running(numbers: Column, total, join, block: int = 256) -> Column:
+    """``total`` of the first 1, 2, ... elements, where ``join`` combines the totals of two parts.
+
+    Takes whole blocks first, so a long array costs its length times ``block``
+    and not its square.
     """
-    add = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda x, y: x + y)
     places = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
     def with_blocks(a):
-        sums = F.transform(places(F.ceil(F.size(a) / block).cast("int")), lambda i: add(F.slice(a, i * block + 1, F.lit(block))))
-        return let(sums, lambda s: let(F.transform(s, lambda _, i: add(F.slice(s, F.lit(1), i))), lambda before: F.transform(
-            a, lambda _, i: F.get(before, F.floor(i / block).cast("int")) + add(F.slice(a, F.floor(i / block).cast("int") * block + 1, i % block + 1)))))
+        totals = F.transform(places(F.ceil(F.size(a) / block).cast("int")), lambda i: total(F.slice(a, i * block + 1, F.lit(block))))
+        return let(totals, lambda s: let(F.transform(s, lambda _, i: total(F.slice(s, F.lit(1), i))), lambda before: F.transform(
+            a, lambda _, i: join(F.get(before, F.floor(i / block).cast("int")), total(F.slice(a, F.floor(i / block).cast("int") * block + 1, i % block + 1))))))
 
     return let(numbers, with_blocks)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import let, read_table, running_sum
+from paddock.llm.common import let, read_table, running_max, running_sum
 from paddock.llm.licenses import NOTICES
 
 #: Each kind's pattern, the group whose length counts, and its least length.  Spans at the same place come in this order.
@@ -161,17 +161,32 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = 20.0) -> D
     return docs.withColumns({"known": known_spans(text), "random": F.coalesce(random, F.array().cast(EMPTY_SPANS))})
 
 
-def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
-    """``text`` with each span of ``found``, sorted by start, replaced; spans that overlap give one mask."""
-    def pieces(s: Column) -> Column:
-        # what each span leaves between itself and the furthest end before it
-        ends = F.transform(s, lambda x, i: F.coalesce(F.array_max(F.transform(F.slice(s, F.lit(1), i), lambda y: y.end)), F.lit(0).cast("long")))
-        return let(ends, lambda e: F.concat(
-            F.array_join(F.transform(s, lambda x, i: F.when(
-                (x.start >= F.get(e, i)) & ((i == 0) | (x.start > 0)),
-                F.concat(F.substr(text, (F.get(e, i) + 1).cast("int"), (x.start - F.get(e, i)).cast("int")), F.lit(mask))).otherwise("")), ""),
-            F.substr(text, (F.array_max(F.transform(s, lambda x: x.end)) + 1).cast("int"))))
-    return F.when(F.size(found) == 0, text).otherwise(let(found, pieces))
+def masked(text: Column, found: Column, mask: str = "[secret]", block: int = 128) -> Column:
+    """``text`` with each span of ``found``, sorted by start, replaced; spans that overlap give one mask.
+
+    The text is cut for ``block`` spans at a time, as reaching a place in it
+    takes longer the further on it is.
+    """
+    def pieces(s: Column, ends: Column) -> Column:
+        # ``ends`` has the furthest end before each span, and that of all spans last
+        def of_block(k: Column) -> Column:
+            first = F.get(ends, k * block)
+            return let(F.struct(first.alias("at"), substring(text, first, F.get(ends, F.least((k + 1) * block, F.size(s)))).alias("text")), lambda part: F.array_join(
+                F.transform(F.slice(s, k * block + 1, F.lit(block)), lambda x, i: F.when(
+                    (x.start >= F.get(ends, k * block + i)) & ((k + i == 0) | (x.start > 0)),
+                    F.concat(substring(part.text, F.get(ends, k * block + i) - part.at, x.start - part.at), F.lit(mask))).otherwise("")), ""))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(s) - 1) / block).cast("int"))
+        return F.concat(F.array_join(F.transform(blocks, of_block), ""), F.substr(text, (F.element_at(ends, -1) + 1).cast("int")))
+
+    none = F.array(F.lit(0).cast("long"))
+    return F.when(F.size(found) == 0, text).otherwise(
+        let(found, lambda s: let(F.concat(none, running_max(F.transform(s, lambda x: x.end.cast("long")))), lambda ends: pieces(s, ends))))
+
+
+def substring(text: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start``, counted from 0, up to ``end``."""
+    return F.substr(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
 def written(found: Column) -> Column:

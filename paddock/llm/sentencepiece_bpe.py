@@ -20,6 +20,8 @@ SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
 #: Distinct words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
+#: Symbols from which a word counts as long: its merges are then found place by place.
+LONG_WORD = 200
 #: Characters after which a batch's remaining texts wait for the next merge rounds.
 ROUND_CHARS = 500_000
 #: Rows that a task encodes and hands back at a time, so that its memory doesn't grow with Spark's batches.
@@ -66,6 +68,8 @@ class MergeTable:
                     continue
                 merges[left, right] = i
                 overtaken.update(s for s in (left, right) if s < self.size and rank[i] <= rank[s])
+        #: No merge reaches further than the longest piece.
+        self.reach = max(map(len, pieces)) + 1
         keys = np.array([a * self._span + b for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.keys, self.merged = keys[order], np.array(list(merges.values()), np.int64)[order]
@@ -135,6 +139,10 @@ class MergeTable:
         Each round finds every word's best-ranked pair of neighbours and
         merges it wherever it stands, from the left; words without a pair
         leave the arrays.
+
+        A long word would need a round for each rank in it.  But a merge can
+        only change what a piece around it can hold, so there every pair is
+        merged that is the best within the reach of a piece.
         """
         code_points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbol = self.char[code_points]
@@ -153,12 +161,18 @@ class MergeTable:
                 length, best = length[best != NO_PAIR], best[best != NO_PAIR]
                 if not len(symbol):
                     break
-            at = np.flatnonzero(rank == np.repeat(best, length))
+            best = np.repeat(best, length)
+            if length.max() > LONG_WORD:
+                long = np.flatnonzero(np.repeat(length > LONG_WORD, length))
+                best[long] = self._best_around(rank[long])
+            at = np.flatnonzero((rank == best) & (rank != NO_PAIR))
             # a run of overlapping pairs merges at its first, third, ... place
             new_run = np.r_[True, (at[1:] != at[:-1] + 1)]
             run_start = at[new_run][np.cumsum(new_run) - 1]
-            leftmost = np.r_[True, word[at[1:]] != word[at[:-1]]]
-            at = at[((at - run_start) % 2 == 0) & (leftmost | ~self.alone[merged[at]])]
+            leftmost = np.r_[True, (word[at[1:]] != word[at[:-1]]) | (at[1:] - at[:-1] > self.reach)]
+            # a run whose start has to wait for a better pair waits as a whole
+            ready = (run_start == 0) | (rank[run_start - 1] != rank[run_start]) | (word[run_start - 1] != word[run_start])
+            at = at[((at - run_start) % 2 == 0) & (leftmost | ~self.alone[merged[at]]) & ready]
             symbol[at] = merged[at]
             stay = np.ones(len(symbol), bool)
             stay[at + 1] = False
@@ -173,6 +187,14 @@ class MergeTable:
         order = np.argsort(word, kind="stable")
         return self._with_bytes(symbol[order], word[order], len(words))
 
+    def _best_around(self, rank: np.ndarray) -> np.ndarray:
+        """Best rank within ``reach`` places to either side of each."""
+        best, width = np.pad(rank, self.reach, constant_values=NO_PAIR), 1
+        while width < 2 * self.reach + 1:
+            step = min(width, 2 * self.reach + 1 - width)
+            best, width = np.minimum(best[:-step], best[step:]), width + step
+        return best
+
     def _pairs(self, symbol, word, at=None):
         """Look-up of each symbol (or those at ``at``) with its right neighbour in the same word."""
         at = np.arange(len(symbol)) if at is None else at

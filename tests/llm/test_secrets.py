@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table
-from paddock.llm.secrets import find_secrets, labelled_samples, learn_models, likelihood_ratio, secret_report
+from paddock.llm.secrets import find_secrets, labelled_samples, learn_models, likelihood_ratio, masked, secret_report
 
 # Every credential here is made up for the test.
 SHAPES = {
@@ -75,3 +75,22 @@ def test_kinds_of_keys_and_names(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(docs, learn_models(labelled_samples(docs))).collect() == []
+
+
+def test_masks_any_number_of_spans(spark):
+    # Made-up spans that overlap, touch, repeat or are empty.
+    rng, rows = random.Random(3), []
+    for n in [0, 1, 2, 3, 128, 129, 700] * 10:
+        text = "".join(rng.choices("abé漢😀 ", k=900))
+        starts = sorted(rng.randrange(1, 880) for _ in range(n))
+        rows.append((text, [(a, a + rng.randrange(1, 6)) for a in starts]))
+    expected = []
+    for text, found in rows:
+        out, end = "", 0
+        for start, stop in found:
+            if start >= end:
+                out += text[end:start] + "[secret]"
+            end = max(end, stop)
+        expected.append(out + text[end:])
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, text string, found array<struct<start:long,end:long>>")
+    assert [r[1] for r in sorted(df.select("id", masked(F.col("text"), F.col("found"))).collect())] == expected

@@ -24,6 +24,14 @@ def test_matches_the_library(model):
     assert [x.tolist() for x in table.encode(texts)] == expected
 
 
+@pytest.mark.parametrize("parts", [[*"abcdefghijklmnopqrstuvwxyzABC0123456789+/"], ["a", "aaaa", "the", "ing", "=", "=="], [*"ab"], [*"的一是不了人我在有他"]])
+def test_long_text_without_spaces(model, parts):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(parts, k=n)) for n in [*range(150, 260, 5), 3000, 100_000]]
+    expected = SentencePieceProcessor(model_proto=model).encode(texts, add_eos=True)
+    assert [x.tolist() for x in MergeTable(model).encode(texts)] == expected
+
+
 def test_columns(spark, model):
     lib = SentencePieceProcessor(model_proto=model)
     rows = [(i, t, [9]) for i, t in enumerate([*ODD, None, ODD[2]])] + [(None, "no id", [9])]
