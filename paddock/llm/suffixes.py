@@ -7,15 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import read_table, stored, text_key
+from paddock.llm.common import read_table, stored
 
-#: Bytes that are hashed together to find a window's anchor.
-ANCHOR = 16
-#: Bytes of pieces that a task sorts at a time; a larger group of one anchor is dealt out by its windows' hashes.
+#: Bytes of pieces that a task sorts at a time; a larger group of one anchor is split.
 SORTED_BYTES = 2_000_000
+#: Bits of the filter that tells which anchors may repeat.
+FILTER_BITS = 1 << 25
+#: A run of windows with one anchor: hashes of the anchor and of all bytes covered, the text's row, the anchor's place, first and last start.
+RUN = "anchor long, span long, row binary, at int, low int, high int"
 
 
 def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,55 +134,97 @@ def _equal_prefix(text, a, b, length) -> np.ndarray:
     return same
 
 
-def anchored_runs(data: bytes, length: int) -> dict[str, np.ndarray]:
+def hashes(data: bytes, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes at every place where so many follow."""
+    factor = 0x9E3779B97F4A7C15
+    powers = lambda x: np.cumprod(np.r_[np.uint64(1), np.full(len(data), x, np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * powers(factor)[:-1])]
+    found = (sums[size:] - sums[:-size]) * powers(pow(factor, -1, 1 << 64))[:len(sums) - size]
+    found = (found ^ found >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return found ^ found >> np.uint64(32)
+
+
+def anchored_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cuts the starts of all ``length``-byte windows of a text that has one into runs with one anchor.
 
-    A window's anchor is its smallest hash of ``ANCHOR`` bytes, so equal windows
-    have equal anchors wherever they stand.  Gives for each run the anchor,
-    first and last start, a hash of the bytes that its windows cover, and
-    whether the anchor stands more than once in the text.
+    A window's anchor is, of all strings half as long in it, the first with the
+    smallest hash.  Equal windows so have equal anchors at the same distance
+    from their start, wherever they stand.  Gives each run's anchor (its hash),
+    the anchor's place, and the first and last start.
     """
-    width = length - ANCHOR + 1
-    raw = np.frombuffer(data, np.uint8)
-    eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-    mixed = (eight[:-8] ^ (eight[:-8] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + eight[8:]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(32)
-    least = _sliding(np.minimum, mixed, width)
-    cut = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    low, high = cut, np.r_[cut[1:], len(least)] - 1
-    # a hash is an anchor if a window over it has no smaller one
-    most = _sliding(np.maximum, np.r_[np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)], width)
-    values, counts = np.unique(mixed[most == mixed], return_counts=True)
-    again = counts[np.searchsorted(values, least[cut])] > 1
-    span = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(low.tolist(), high.tolist())), np.uint64, len(low))
-    return {"anchor": least[cut].view(np.int64), "low": low, "high": high, "span": span.view(np.int64), "again": again}
-
-
-def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` over every ``width`` neighbours, by doubling."""
+    half = length // 2
+    all_ = hashes(data, half)
+    low_bits = np.uint64(0xFFFFFFFF)
+    least = _least((all_ & ~low_bits) | np.arange(len(all_), dtype=np.uint64), length - half + 1) & low_bits
+    low = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    at = least[low].astype(np.int64)
+    return all_[at].view(np.int64), at, low, np.r_[low[1:], len(least)] - 1
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` neighbours, by doubling."""
     have = 1
     while have < width:
         step = min(have, width - have)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         have += step
     return values
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """(key, low, high) of windows whose bytes also start elsewhere in the pieces of ``texts`` (key, data, wanted).
+def repeated_filter(anchors: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, of which those of all values that ``anchors`` (anchor) holds twice are set.
 
-    Windows meet by 128 bits of hash, so no task needs all pieces of an anchor.
+    Of fixed size, whatever the number of anchors: others may share a set bit,
+    so it only spares work.
     """
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    per_block = 1 << 15
+    slots = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot")).distinct()
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(per_block, bool)
+        bits[rows["slot"].to_numpy() % per_block] = True
+        return pd.DataFrame({"block": [int(rows["slot"].iloc[0]) // per_block], "bits": [np.packbits(bits).tobytes()]})
+
+    packed = np.zeros((FILTER_BITS // per_block, per_block // 8), np.uint8)
+    blocks = slots.groupBy(F.floor(F.col("slot") / per_block).alias("b")).applyInPandas(pack, "block long, bits binary")
+    for block, bits in blocks.collect():
+        packed[block] = np.frombuffer(bits, np.uint8)
+    return packed.ravel()
+
+
+def split_pieces(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """Pieces whose windows start at up to ``width`` distances from their anchor, with an anchor of all bytes common to such windows."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]):
-                starts = [at for w in wanted for at in range(w["low"], w["high"] + 1)]
-                yield pd.DataFrame({"key": key, "low": starts, "window": [xxhash.xxh3_128_digest(data[at:at + length]) for at in starts]})
+            rows = []
+            for row, at, low, high, piece in batch[["row", "at", "low", "high", "piece"]].itertuples(index=False):
+                for near in range((at - high) // width * width, at - low + 1, width):
+                    first, last = max(low, at - near - width + 1), min(high, at - near)
+                    core = piece[at - near - low:at - near - width + 1 + length - low]
+                    part = piece[first - low:last + length - low]
+                    rows.append((_digest(core, near), _digest(part), row, at, first, last, part))
+            yield pd.DataFrame(rows, columns=["anchor", "span", "row", "at", "low", "high", "piece"])
+
+    return pieces.mapInPandas(split, RUN + ", piece binary")
 
-    found = texts.mapInPandas(windows, "key binary, low int, window binary")
-    again = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    return found.join(again, "window", "left_semi").select("key", "low", F.col("low").alias("high"))
+
+def _digest(data: bytes, seed: int = 0) -> int:
+    """A hash of 64 bits as a signed number."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(data, seed)).view(np.int64))
+
+
+def settle(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Runs that cover the same bytes as another, and one of each kind whose anchor has several kinds, with the bytes these cover.
+
+    Counts are taken before rows are dealt out, so an anchor that very many
+    texts share is no burden.
+    """
+    others = [c for c in runs.columns if c not in ("anchor", "span")]
+    kinds = runs.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min_by(F.struct(*others), F.struct("row", "low")).alias("one"))
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(F.col("one.high") - F.col("one.low") + length).alias("bytes")).where("kinds > 1")
+    same = runs.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"], "left_semi").select("row", "low", "high")
+    return same, kinds.join(several, "anchor").select("anchor", "one.*", "bytes")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
@@ -190,34 +234,49 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTE
     also starts anywhere else, in the same text or another one, as judged on
     the texts as given; ``kept`` is the rest.  Repeated rows are texts of their
     own.  NULL is an empty text; texts shorter than ``length`` stay whole.
-
-    Equal texts are handled once.  The others are cut into runs of windows
-    with one anchor, and runs meet by anchor.  Where two runs cover the same
-    bytes, all their windows repeat.  Where runs with one anchor differ, their
-    bytes are suffix-sorted, with all other pieces that the task was dealt, and
-    neighbours in that order are compared.  An anchor whose runs cover more than
-    ``sorted_bytes``, such as a footer's in many texts, has its windows compared by hash.
+    Other columns are ignored, whatever their names.
+
+    Texts are cut into runs of windows with one anchor, and runs meet by
+    anchor; those whose anchor stands once cannot repeat.  Where two runs cover
+    the same bytes, all their windows repeat.  Where runs with one anchor
+    differ, their bytes are suffix-sorted, with all other pieces that the task
+    was dealt, and neighbours in that order are compared.  Where the runs of an
+    anchor cover more than ``sorted_bytes``, such as a footer's in many texts,
+    they are first split into shorter ones with longer anchors.
     """
-    bytes_ = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"), bytes_.alias("data"))
-    counts = keyed.where(F.octet_length("data") >= length).groupBy("key").agg(F.count("*").alias("copies"))
+    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    texts = docs.select("doc_id", data.alias("data")).withColumn(
+        "row", F.unhex(F.md5(F.concat("data", F.encode(F.concat(F.lit("\0"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), "UTF-8")))))
+    long_ = texts.where(F.octet_length("data") >= length).select("row", "data")
+
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.int64), *(anchored_runs(data, length)[0] for data in batch["data"])])})
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = known.value
         for batch in batches:
-            parts = [anchored_runs(data, length) for data in batch["data"]]
-            columns = {name: np.concatenate([p[name] for p in parts]) for name in ("anchor", "low", "high", "span", "again")}
-            yield pd.DataFrame(columns).assign(key=np.repeat(batch["key"].to_numpy(), [len(p["low"]) for p in parts]))
+            parts = []
+            for row, data in zip(batch["row"], batch["data"]):
+                anchor, at, low, high = anchored_runs(data, length)
+                slot = anchor % FILTER_BITS
+                some = (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+                anchor, at, low, high = anchor[some], at[some], low[some], high[some]
+                span = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(low.tolist(), high.tolist())), np.uint64, len(low))
+                parts.append(pd.DataFrame({"anchor": anchor, "span": span.view(np.int64), "row": row, "at": at, "low": low, "high": high}))
+            if parts:
+                yield pd.concat(parts)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(w["anchor"], key, w["low"], data[w["low"]:w["high"] + length])
-                    for key, data, wanted in zip(batch["key"], batch["data"], batch["wanted"]) for w in wanted]
-            yield pd.DataFrame(rows, columns=["anchor", "key", "low", "piece"])
+            rows = [(w["anchor"], row, w["at"], w["low"], w["high"], w["bytes"], data[w["low"]:w["high"] + length])
+                    for row, data, wanted in zip(batch["row"], batch["data"], batch["wanted"]) for w in wanted]
+            yield pd.DataFrame(rows, columns=["anchor", "row", "at", "low", "high", "bytes", "piece"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
         for batch in batches:
-            for row in zip(batch["anchor"], batch["key"], batch["low"], batch["piece"]):
+            for row in zip(batch["anchor"], batch["row"], batch["low"], batch["piece"]):
                 if size > sorted_bytes and row[0] != last:
                     yield repeats(held)
                     held, size = [], 0
@@ -236,40 +295,33 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTE
         starts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
         piece = np.searchsorted(starts, begin, side="right") - 1
         low = begin - starts[piece] + np.array(lows)[piece]
-        return pd.DataFrame({"key": [keys[i] for i in piece], "low": low, "high": low + end - begin - 1})
-
-    # runs of texts that stand once; a text with copies repeats as a whole, but others may share parts of it
-    distinct = keyed.where(F.octet_length("data") >= length).select("key", "data").dropDuplicates(["key"])
-    same, group = Window.partitionBy("anchor", "span"), Window.partitionBy("anchor")
-    met = stored(
-        distinct.mapInPandas(runs, "anchor long, low int, high int, span long, again boolean, key binary")
-        .withColumns({
-            "twice": F.count("*").over(same) > 1,
-            "first": F.row_number().over(same.orderBy("key", "low")) == 1,
-            "mixed": (F.min("span").over(group) != F.max("span").over(group)) | F.max("again").over(group),
-            "large": F.sum(F.col("high") - F.col("low") + length).over(group) > sorted_bytes,
-        }).where("twice or mixed")
-    )
-    differing = met.where("mixed and first")
-    with_runs = lambda runs: distinct.join(runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("wanted")), "key")
-    pieces = with_runs(differing.where("not large")).mapInPandas(cut, "anchor long, key binary, low int, piece binary")
-    sorted_ = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "key binary, low int, high int")
-    places = met.where("twice").select("key", "low", "high").union(sorted_)
-    large = differing.where("large")
-    if not large.isEmpty():
-        places = places.union(repeated_windows(with_runs(large), length))
-    repeated = places.groupBy("key").agg(
-        F.collect_list(F.struct("low", "high")).alias("repeated"))
+        return pd.DataFrame({"row": [keys[i] for i in piece], "low": low, "high": low + end - begin - 1})
+
+    known = docs.sparkSession.sparkContext.broadcast(repeated_filter(long_.select("data").mapInPandas(anchors, "anchor long")))
+    places, differing = settle(stored(long_.mapInPandas(runs, RUN)), length)
+    wanted = differing.groupBy("row").agg(F.collect_list(F.struct("anchor", "at", "low", "high", "bytes")).alias("wanted"))
+    pieces = stored(long_.join(wanted, "row").mapInPandas(cut, "anchor long, row binary, at int, low int, high int, bytes long, piece binary"))
+    width = length - length // 2 + 1
+    while True:
+        fit = pieces.where(F.col("bytes") <= sorted_bytes).select("anchor", "row", "low", "piece")
+        places = places.union(fit.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "row binary, low int, high int"))
+        large = pieces.where(F.col("bytes") > sorted_bytes)
+        if large.isEmpty():
+            break
+        width = -(-width // 4)
+        same, differing = settle(stored(split_pieces(large, length, width)), length)
+        places, pieces = places.union(same), stored(differing)
+    repeated = places.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("repeated"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def without(data: pd.Series, copies: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def without(data: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, n, places in zip(data, copies, repeated):
-            if n > 1:
-                rows.append((len(text), 1, b""))
+        for text, places in zip(data, repeated):
+            if places is None:
+                rows.append((0, 0, text))
                 continue
             change = np.zeros(len(text) + 1, np.int64)
-            for place in () if places is None else places:
+            for place in places:
                 change[place["low"]] += 1
                 change[place["high"] + length] -= 1
             gone = np.cumsum(change)[:-1] > 0
@@ -277,10 +329,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTE
             rows.append((int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    known = counts.join(repeated, "key", "left")
-    return keyed.join(known, "key", "left").select(
-        "doc_id", F.octet_length("data").cast("long").alias("n_bytes"),
-        without("data", F.coalesce("copies", F.lit(0)), "repeated").alias("r"),
+    return texts.join(repeated, "row", "left").select(
+        "doc_id", F.octet_length("data").cast("long").alias("n_bytes"), without("data", "repeated").alias("r"),
     ).select("doc_id", "n_bytes", "r.*")
 
 
