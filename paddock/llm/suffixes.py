@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.llm.common import read_table, stored
 
 #: Bytes of pieces that a task sorts at a time; a larger group of one anchor is split.
-SORTED_BYTES = 2_000_000
+SORTED_BYTES = 500_000
 #: Bits of the filter that tells which anchors may repeat.
 FILTER_BITS = 1 << 25
 #: A run of windows with one anchor: hashes of the anchor and of all bytes covered, the text's row, the anchor's place, first and last start.
@@ -46,7 +46,7 @@ def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     at = np.arange(n)
     kind = at % 3
     third = at[kind == 0]
-    order_third = third[_order([padded[third], rank[third + 1]])]
+    order_third = third[np.argsort(_key([padded[third], rank[third + 1]]))]
     order_sample = sample[np.argsort(names, kind="stable")]
     order_sample = order_sample[order_sample < n]
     place = _merge(padded, rank, order_sample, order_third)
@@ -57,41 +57,41 @@ def suffix_order(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     return order, final
 
 
-def _order(columns: list[np.ndarray]) -> np.ndarray:
-    """Order of the rows, by one packed number for each where they fit."""
-    bits = [int(c.max()).bit_length() for c in columns]
-    if sum(bits) > 63:
-        return np.lexsort(columns[::-1])
-    packed = columns[0]
-    for c, width in zip(columns[1:], bits[1:]):
-        packed = packed << width | c
-    return np.argsort(packed)
+def _key(columns: list[np.ndarray]) -> np.ndarray:
+    """One number for each row, in the order of the rows; equal rows get equal ones."""
+    bits = [int(c.max(initial=0)).bit_length() for c in columns]
+    if sum(bits) <= 63:
+        packed = columns[0]
+        for c, width in zip(columns[1:], bits[1:]):
+            packed = packed << width | c
+        return packed
+    order = np.lexsort(columns[::-1])
+    new = np.zeros(len(order), bool)
+    for c in columns:
+        new[1:] |= c[order][1:] != c[order][:-1]
+    key = np.empty(len(order), np.int64)
+    key[order] = np.cumsum(new)
+    return key
 
 
 def _names(columns: list[np.ndarray]) -> np.ndarray:
-    """Numbers from 1 in the order of the rows; equal rows get equal ones."""
-    order = _order(columns)
-    new = np.zeros(len(order), bool)
-    for c in columns:
-        c = c[order]
-        new[1:] |= c[1:] != c[:-1]
+    """Numbers from 1 in the order of the rows, without gaps; equal rows get equal ones."""
+    key = _key(columns)
+    order = np.argsort(key)
+    key = key[order]
     names = np.empty(len(order), np.int64)
-    names[order] = np.cumsum(new) + 1
+    names[order] = np.cumsum(np.r_[True, key[1:] != key[:-1]])
     return names
 
 
 def _merge(padded, rank, sample, third) -> np.ndarray:
-    """Places of the sorted ``sample`` and then of the sorted ``third`` in their common order, by binary search."""
-    low, high = np.zeros(len(third), np.int64), np.full(len(third), len(sample))
-    while (open_ := low < high).any():
-        t, middle = third[open_], (low[open_] + high[open_]) // 2
-        s = sample[middle]
-        one = s % 3 == 1  # after one number both have a sampled rank, else after two
-        less = np.where(padded[s] != padded[t], padded[s] < padded[t], np.where(
-            one, rank[s + 1] < rank[t + 1],
-            np.where(padded[s + 1] != padded[t + 1], padded[s + 1] < padded[t + 1], rank[s + 2] < rank[t + 2])))
-        low[open_] = np.where(less, middle + 1, low[open_])
-        high[open_] = np.where(less, high[open_], middle)
+    """Places of the sorted ``sample`` and then of the sorted ``third`` in their common order."""
+    low = np.zeros(len(third), np.int64)
+    for kind in (1, 2):  # after so many numbers both have a sampled rank
+        some = sample[sample % 3 == kind]
+        at = np.r_[some, third]
+        key = _key([*(padded[at + k] for k in range(kind)), rank[at + kind]])
+        low += np.searchsorted(np.sort(key[:len(some)]), key[len(some):])
     low = np.maximum.accumulate(low)  # suffixes that share a rank can be found in any order
     before = np.searchsorted(low, np.arange(len(sample)), side="right")
     return np.r_[np.arange(len(sample)) + before, np.arange(len(third)) + low]
@@ -104,7 +104,8 @@ def repeated_starts(pieces: list[bytes], first: np.ndarray, length: int) -> np.n
     that overlap don't count as two places.
     """
     sizes = np.array([len(p) for p in pieces])
-    text = np.frombuffer(b"".join(p + b"\0" for p in pieces), np.uint8).astype(np.int64) + 2
+    data = b"".join(p + b"\0" for p in pieces)
+    text = np.frombuffer(data, np.uint8).astype(np.int64) + 2
     ends = np.cumsum(sizes + 1) - 1
     text[ends] = 1
     order, _ = suffix_order(text, length + 1)
@@ -114,7 +115,7 @@ def repeated_starts(pieces: list[bytes], first: np.ndarray, length: int) -> np.n
     order = order[fits]
     if not len(order):
         return np.zeros(len(text), bool)
-    same = _equal_prefix(text, order[:-1], order[1:], length)
+    same = _equal_prefix(data, order[:-1], order[1:], length)
     run = np.r_[0, np.cumsum(~same)]
     starts = np.flatnonzero(np.r_[True, ~same])
     low, high = np.minimum.reduceat(place[order], starts), np.maximum.reduceat(place[order], starts)
@@ -123,14 +124,18 @@ def repeated_starts(pieces: list[bytes], first: np.ndarray, length: int) -> np.n
     return found
 
 
-def _equal_prefix(text, a, b, length) -> np.ndarray:
-    """Whether the ``length`` numbers at a and at b are equal, looking on only where they still are."""
+def _equal_prefix(data: bytes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` bytes at a and at b are equal, looking on only where they still are."""
+    width = min(8, length)
+    words = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), width)
+    if width == 8:
+        words = words.copy().view(np.uint64)
     same = np.ones(len(a), bool)
     open_ = np.arange(len(a))
-    for at in range(0, length, 8):
-        for k in range(at, min(at + 8, length)):
-            same[open_] &= text[a[open_] + k] == text[b[open_] + k]
-        open_ = open_[same[open_]]
+    for k in [*range(0, length - width, width), length - width]:
+        equal = (words[a[open_] + k] == words[b[open_] + k]).all(axis=1)
+        same[open_[~equal]] = False
+        open_ = open_[equal]
     return same
 
 
@@ -301,17 +306,21 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTE
     places, differing = settle(stored(long_.mapInPandas(runs, RUN)), length)
     wanted = differing.groupBy("row").agg(F.collect_list(F.struct("anchor", "at", "low", "high", "bytes")).alias("wanted"))
     pieces = stored(long_.join(wanted, "row").mapInPandas(cut, "anchor long, row binary, at int, low int, high int, bytes long, piece binary"))
-    width = length - length // 2 + 1
+    # by number, as small partitions take long to sort and shouldn't be put together
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = lambda places: places.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("repeated"))
+    width, repeated = length - length // 2 + 1, listed(places)
     while True:
         fit = pieces.where(F.col("bytes") <= sorted_bytes).select("anchor", "row", "low", "piece")
-        places = places.union(fit.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "row binary, low int, high int"))
+        sorted_ = fit.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInPandas(compare, "row binary, low int, high int")
+        repeated = repeated.union(listed(sorted_))
         large = pieces.where(F.col("bytes") > sorted_bytes)
         if large.isEmpty():
             break
         width = -(-width // 4)
         same, differing = settle(stored(split_pieces(large, length, width)), length)
-        places, pieces = places.union(same), stored(differing)
-    repeated = places.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("repeated"))
+        repeated, pieces = repeated.union(listed(same)), stored(differing)
+    repeated = repeated.groupBy("row").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def without(data: pd.Series, repeated: pd.Series) -> pd.DataFrame:
