@@ -198,6 +198,12 @@ def repeated_filter(anchors: DataFrame) -> np.ndarray:
     return packed.ravel()
 
 
+def set_bits(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the values have their bit set in a filter of ``repeated_filter``."""
+    slot = values % FILTER_BITS
+    return (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+
+
 def split_pieces(pieces: DataFrame, length: int, width: int) -> DataFrame:
     """Pieces whose windows start at up to ``width`` distances from their anchor, with an anchor of all bytes common to such windows."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,8 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_bytes: int = SORTE
             parts = []
             for row, data in zip(batch["row"], batch["data"]):
                 anchor, at, low, high = anchored_runs(data, length)
-                slot = anchor % FILTER_BITS
-                some = (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+                some = set_bits(bits, anchor)
                 anchor, at, low, high = anchor[some], at[some], low[some], high[some]
                 span = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(low.tolist(), high.tolist())), np.uint64, len(low))
                 parts.append(pd.DataFrame({"anchor": anchor, "span": span.view(np.int64), "row": row, "at": at, "low": low, "high": high}))
