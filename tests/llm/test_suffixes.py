@@ -57,3 +57,13 @@ def test_no_rows_and_no_ids(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = remove_repeats(spark.createDataFrame([(None, "x" * 300), (None, "x" * 300)], "doc_id long, text string")).collect()
     assert [r.n_removed for r in rows] == [300, 300]
+
+
+def test_very_long_text(spark):
+    rng = random.Random(11)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    part = prose(5_000)
+    texts = [prose(150_000) + part + prose(100_000) + part[100:4_000] + "z" * 20_000, part[1_000:1_300], prose(400)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, row string, anchor string")
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain(texts, 200)
