@@ -239,3 +239,31 @@ def test_refresh_loads_and_reports(spark, scratch):
     rows = {(r.kind, r.name): r.rows for r in full_refresh(spark, archive, house, os.path.join(scratch, "sql"), out, database="refreshed").collect()}
     assert (rows["table", "finish_status"], rows["report", "years"], rows["report", "late"]) == (0, 2, 0)
     assert spark.table("refreshed.seasons").count() == 2
+
+
+def test_a_zipped_member_is_parsed_by_several_tasks(spark, scratch):
+    path, values = os.path.join(scratch, "large.zip"), [f'{i},"line\nbreak, {i}"\n' + "x" * 40 + ",y\r\n" for i in range(400_000)]
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("large.csv", "id,text\n" + "".join(values))
+    records = A.scan_archives(spark, path)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    found = records.agg(F.count("*"), F.countDistinct("record"), F.min("record"), F.max("record"), F.min(F.size("fields")), F.max(F.size("fields"))).first()
+    assert tuple(found) == (800_001, 800_001, 0, 800_000, 2, 2)
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    plain = _write(os.path.join(scratch, "plain.csv"), "a,b\n" + "".join(f"{i},1.5\n" for i in range(5000)) + "\\N,2\n")
+    broken = _write(os.path.join(scratch, "broken.csv"), "a,b\n" + "".join(f'{i},"line\nbreak"\n' for i in range(5000)))
+    keys = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    try:
+        for key, size in zip(keys, ("10000", "1")):
+            spark.conf.set(key, size)
+        frames = C.read_raw_csvs(spark, {"plain": plain, "broken": broken})
+        assert all(df.select(F.spark_partition_id()).distinct().count() > 2 for df in frames.values())
+        types = {tuple(r) for r in C.infer_csv_types(spark, {"plain": plain, "broken": broken}).collect()}
+        rows = {r.file_name: r.data_rows for r in C.route_files(spark, scratch).collect()}
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    assert types == {("plain", "a", "bigint", 1), ("plain", "b", "double", 0), ("broken", "a", "bigint", 0), ("broken", "b", "string", 0)}
+    assert rows == {"plain.csv": 5001, "broken.csv": 5000}
