@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import timing_text_ms
-from paddock.operators.rows import distinct_rows, first_by
+from paddock.operators.rows import deal_out, distinct_rows, first_by
 from paddock.plans.reports import fastest_lap_rows
 from paddock.sources.tables import Tables
 
@@ -33,7 +33,7 @@ def race_lap_summary(lap_times: DataFrame) -> DataFrame:
     """
     ms = F.col("miliseconds")
     return (
-        distinct_rows(lap_times.repartition("race_id"))
+        distinct_rows(deal_out(lap_times, "race_id"))
         .groupBy("race_id", "driver_id")
         .agg(
             F.size(F.collect_set("lap")).alias("n_laps"),
@@ -73,7 +73,7 @@ def stop_counts(pit_stops: DataFrame, races: DataFrame) -> DataFrame:
 def _car_laps(lap_times: DataFrame, value: str) -> DataFrame:
     """One row per (race, car, lap) with the smallest ``value`` of its distinct rows."""
     return (
-        distinct_rows(lap_times.filter(F.col("lap").isNotNull()).repartition("race_id"))
+        distinct_rows(deal_out(lap_times.filter(F.col("lap").isNotNull()), "race_id"))
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min(value).alias(value))
     )
@@ -125,7 +125,7 @@ def slow_laps(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     """
     car = Window.partitionBy("race_id", "driver_id")
     return (
-        distinct_rows(lap_times.repartition("race_id"))
+        distinct_rows(deal_out(lap_times, "race_id"))
         .withColumn("median_ms", F.median("miliseconds").over(car).cast("double"))
         .filter(F.col("miliseconds") > factor * F.col("median_ms"))
         .select("race_id", "driver_id", "lap", "miliseconds", "median_ms",
@@ -210,7 +210,7 @@ def qualifying_race_pace(qualifying: DataFrame, lap_times: DataFrame) -> DataFra
         .filter(F.col("quali_ms").isNotNull())
     )
     race = (
-        distinct_rows(lap_times.filter(F.col("miliseconds").isNotNull()).repartition("race_id"))
+        distinct_rows(deal_out(lap_times.filter(F.col("miliseconds").isNotNull()), "race_id"))
         .groupBy("race_id", "driver_id").agg(F.median("miliseconds").cast("double").alias("race_median_ms"))
     )
     return quali.join(race, ["race_id", "driver_id"]).select(
