@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordering import rank_within
+from paddock.operators.rows import deal_out
 from paddock.sources.tables import Tables
 
 
@@ -39,7 +40,7 @@ def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     car = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     places = (
-        lap_times.where("lap IS NOT NULL AND position IS NOT NULL").repartition("race_id")
+        deal_out(lap_times.where("lap IS NOT NULL AND position IS NOT NULL").select("race_id", "driver_id", "lap", "position"), "race_id")
         .groupBy("race_id", "driver_id", "lap").agg(F.min("position").alias("place"))
         .withColumn("before", F.when(F.lag("lap").over(car) == F.col("lap") - 1, F.lag("place").over(car)))
         .where("before IS NOT NULL")
