@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import ts_ntz
-from paddock.operators.rows import distinct_rows
+from paddock.operators.rows import deal_out, distinct_rows
 from paddock.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -151,7 +151,7 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, holdout_every: int =
     near, n = F.array_sort("near"), F.size("near")
     near = (F.get(near, F.floor((n - 1) / 2).cast("int")) + F.get(near, F.floor(n / 2).cast("int"))) / 2
     held = (
-        laps.repartition("race_id")
+        deal_out(laps, "race_id")
         .withColumn("race", F.median("train").over(race)).withColumn("car", F.median("train").over(car))
         .withColumn("near", F.collect_list("train").over(car.orderBy("lap").rangeBetween(-2, 2)))
         .where("train IS NULL").withColumn("near", F.when(n > 0, near))
