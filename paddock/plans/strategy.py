@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.rows import deal_out
 from paddock.sources.tables import Tables
 
 
@@ -22,7 +23,7 @@ def neutralised_periods(lap_times: DataFrame, slower: float = 1.2) -> DataFrame:
     """
     timed = lap_times.filter(F.col("lap").isNotNull() & F.col("miliseconds").isNotNull())
     laps = (
-        timed.select("race_id", "driver_id", "lap", "miliseconds").repartition("race_id")
+        deal_out(timed.select("race_id", "driver_id", "lap", "miliseconds"), "race_id")
         .groupBy("race_id", "driver_id", "lap").agg(F.min("miliseconds").alias("ms"))
         .withColumn("median", F.median("ms").over(Window.partitionBy("race_id", "driver_id")))
     )
@@ -52,8 +53,7 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     after that, NULL where either has no place then.
     """
     places = (
-        lap_times.filter(F.col("lap").isNotNull() & F.col("position").isNotNull())
-        .select("race_id", "driver_id", "lap", "position").repartition("race_id")
+        deal_out(lap_times.filter(F.col("lap").isNotNull() & F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position"), "race_id")
         .groupBy("race_id", "driver_id", "lap").agg(F.min("position").alias("place"))
     )
     stops = pit_stops.filter(F.col("lap").isNotNull()).select("race_id", "driver_id", "stop", "lap").repartition("race_id").distinct()
