@@ -81,17 +81,17 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
 # ------------------------------------------------------------- queries
 
 
-def live_fastest_lap(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def live_fastest_lap(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep every race's quickest lap (time, then driver, then lap) up to date."""
-    laps = read_stream(spark, source, "lap_times")
+    laps = read_stream(spark, source, "lap_times", files_per_batch)
     best = fastest_lap_rows(laps)
     _run(best.writeStream.outputMode("update").foreachBatch(_changelog_writer(sink)), checkpoint)
     return latest_rows(spark, sink, ["race_id"]).select("race_id", "driver_id", "lap", "miliseconds")
 
 
-def live_race_order(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def live_race_order(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Track each car's latest lap, position there and laps seen (one race's laps at most)."""
-    laps = read_stream(spark, source, "lap_times").filter(F.col("lap").isNotNull())
+    laps = read_stream(spark, source, "lap_times", files_per_batch).filter(F.col("lap").isNotNull())
     order = (
         laps.groupBy("race_id", "driver_id")
         .agg(F.min(order_key((F.col("lap"), "desc"), F.col("position"))).alias("latest"), F.collect_set("lap").alias("seen"))

@@ -81,3 +81,13 @@ def test_pit_stop_alerts_emit_each_stop_once(spark, scratch):
     got = sorted(tuple(r) for r in pit_stop_alerts(spark, watched, sink, ckpt).collect())
     assert got == [(5, 7, 1, 12.0, "1:05.120", 65120), (6, 7, 2, 30.0, "20:00.000", 1200000)]
     assert spark.read.parquet(sink).filter(F.col("race_id") == 5).count() == 1
+
+
+def test_a_batch_may_hold_several_files(spark, scratch):
+    staging, watched, sink, ckpt = (os.path.join(scratch, n) for n in ("staging", "watched", "sink", "ckpt"))
+    os.makedirs(watched)
+    for name, rows in (("a", FIRST), ("b", SECOND)):
+        _drop(spark, rows, "lap_times", staging, watched, name)
+    got = sorted(tuple(r) for r in live_fastest_lap(spark, watched, sink, ckpt, files_per_batch=100).collect())
+    assert got == sorted(tuple(r) for r in fastest_laps(spark.createDataFrame(FIRST + SECOND, TABLES["lap_times"].schema)).collect())
+    assert [n for n in os.listdir(sink) if n.startswith("_batch=")] == ["_batch=0"]
