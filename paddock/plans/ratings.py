@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.components import connected_components
 from paddock.operators.rows import distinct_rows
 from paddock.session import shared_dir
 from paddock.sources.tables import Tables
@@ -35,46 +36,21 @@ def rounds(limit: int, what: str) -> Iterator[int]:
 # ------------------------------------------------------ team-mate components
 
 
-def teammate_components(results: DataFrame, max_rounds: int = SAFETY_ROUNDS) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Connected communities of drivers who shared a team in a race.
 
     Each (race, team) links its drivers to the team's smallest driver id, an
-    edge list with the same connectivity as all team-mate pairs.  Labels
-    start as the driver's own id; each round takes the smallest label over
-    a driver's edges and then jumps each label to its label's label, until
-    nothing changes.  The final label is the smallest reachable driver id.
+    edge list with the same connectivity as all team-mate pairs.  The number
+    of rounds grows with the logarithm of the longest chain of team-mates.
+    A community is named by its smallest driver id.
     """
-    spark = results.sparkSession
-    shared_dir(spark)
     cars = results.select("race_id", "constructor_id", "driver_id").distinct()
-    anchor = cars.groupBy("race_id", "constructor_id").agg(F.min("driver_id").alias("anchor"))
-    edges = (
-        cars.join(anchor, ["race_id", "constructor_id"])
-        .filter(F.col("driver_id") != F.col("anchor"))
-        .select(F.col("driver_id").alias("a"), F.col("anchor").alias("b"))
-        .distinct()
-    )
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = cars.select(F.col("driver_id").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in rounds(max_rounds, "the team-mate components"):
-        lab = labels.select(F.col("v").alias("b"), F.col("label").alias("nl"))
-        via_edges = both.join(lab, "b").groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl"))
-        step = labels.join(via_edges, "v", "left").select(
-            "v", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        watch = Observation()
-        jumped = (
-            step.join(hop, "label", "left")
-            .select("v", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
-            .observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed"))
-            .checkpoint()
-        )
-        labels = jumped.select("v", "label")
-        if watch.get["changed"] == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("driver_id"), F.col("label").alias("component"), F.col("component_size").cast("long"))
+    anchor = cars.groupBy("race_id", "constructor_id").agg(F.min("driver_id").alias("b"))
+    edges = cars.join(anchor, ["race_id", "constructor_id"]).select(F.col("driver_id").alias("a"), "b")
+    alone = cars.select(F.col("driver_id").alias("a"), F.col("driver_id").alias("b"))
+    labels = connected_components(edges.unionByName(alone))
+    sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "root").select(F.col("node").alias("driver_id"), F.col("root").alias("component"), "component_size")
 
 
 # ------------------------------------------------------------------ PageRank

@@ -60,6 +60,19 @@ def test_components_smallest_reachable_id(spark):
     assert got[4] == (4, 2) and got[6] == (4, 2) and got[7] == (7, 1)
 
 
+def test_long_chain_of_teammates_needs_few_jobs(spark):
+    # invented: 79 drivers on one chain of races, numbered so that the smallest label passes one driver a step
+    chain = [1] + [x for k in range(40, 1, -1) for x in (k + 100, k)]
+    rows = [(race, 1, driver) for race, pair in enumerate(zip(chain, chain[1:])) for driver in pair]
+    links = spark.createDataFrame(rows, "race_id long, constructor_id long, driver_id long")
+    spark.sparkContext.setJobGroup("chain", "one chain of team-mates")
+    got = teammate_components(links).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.component, r.component_size) for r in got} == {(1, 79)} and len(got) == 79
+    assert len(jobs) < 200
+
+
 def test_strength_orders_consistent_winners(spark):
     rows = [(i * 3 + k, i, k + 1, 1, float(k + 1), k + 1, 0.0) for i in range(30) for k in range(3)]
     got = {r.driver_id: r.strength for r in driver_strength(spark.createDataFrame(rows, SCHEMA)).collect()}
