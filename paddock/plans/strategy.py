@@ -52,35 +52,45 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     car stops again.  ``gained`` tells whether the car was ahead on the lap
     after that, NULL where either has no place then.
     """
+    placed = lap_times.filter(F.col("lap").isNotNull() & F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position")
+    rows = placed.count()
     places = (
-        deal_out(lap_times.filter(F.col("lap").isNotNull() & F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position"), "race_id")
+        deal_out(placed, "race_id", rows=rows)
         .groupBy("race_id", "driver_id", "lap").agg(F.min("position").alias("place"))
     )
     stops = pit_stops.filter(F.col("lap").isNotNull()).select("race_id", "driver_id", "stop", "lap").repartition("race_id").distinct()
     # a car's stopping laps fit in one row, so "the next stop after" needs no join of stops with stops
     stopped = stops.groupBy("race_id", "driver_id").agg(F.array_sort(F.collect_set("lap")).alias("laps"))
 
-    def place_of(driver: str, lap: str, name: str) -> DataFrame:
-        return places.select("race_id", F.col("driver_id").alias(driver), F.col("lap").cast("double").alias(lap), F.col("place").alias(name))
+    # Spark shuffles rows once more for a join on doubles
+    exact = lambda number: number.try_cast("decimal(18, 6)")
 
+    def place_of(driver: str, lap: str, name: str, *keys: str) -> DataFrame:
+        """Places dealt out by the ``keys`` that they are joined on."""
+        place = exact(F.col("place")) if name in keys else F.col("place")
+        found = places.select("race_id", F.col("driver_id").alias(driver), exact(F.col("lap")).alias(lap), place.alias(name))
+        return deal_out(found, *keys, rows=rows)
+
+    own, rival = ["race_id", "driver_id", "before"], ["race_id", "before", "ahead"]
+    own_after, rival_after = ["race_id", "driver_id", "after"], ["race_id", "rival_id", "after"]
     later = lambda laps: F.filter(laps, lambda x: x > F.col("lap"))
     attempts = (
-        stops.withColumn("before", F.col("lap") - 1)
-        .join(place_of("driver_id", "before", "place"), ["race_id", "driver_id", "before"])
-        .withColumn("ahead", F.col("place") - 1)
-        .join(place_of("rival_id", "before", "ahead"), ["race_id", "before", "ahead"])
+        stops.withColumn("before", exact(F.col("lap") - 1))
+        .join(place_of("driver_id", "before", "place", *own), own)
+        .withColumn("ahead", exact(F.col("place") - 1))
+        .join(place_of("rival_id", "before", "ahead", *rival), rival)
         .join(stopped.select("race_id", F.col("driver_id").alias("rival_id"), F.col("laps").alias("rival_laps")), ["race_id", "rival_id"])
         .join(stopped.select("race_id", "driver_id", F.col("laps").alias("own_laps")), ["race_id", "driver_id"])
         .filter(~F.array_contains("rival_laps", F.col("lap")))
         .withColumn("rival_lap", F.get(later(F.col("rival_laps")), F.lit(0)))
         .withColumn("own_next", F.get(later(F.col("own_laps")), F.lit(0)))
         .filter(F.col("rival_lap").isNotNull() & (F.col("own_next").isNull() | (F.col("own_next") > F.col("rival_lap"))))
-        .withColumn("after", F.col("rival_lap") + 1)
+        .withColumn("after", exact(F.col("rival_lap") + 1))
     )
     return (
         attempts.select("race_id", "driver_id", "stop", "rival_id", "lap", "rival_lap", "after")
-        .join(place_of("driver_id", "after", "own_place"), ["race_id", "driver_id", "after"], "left")
-        .join(place_of("rival_id", "after", "rival_place"), ["race_id", "rival_id", "after"], "left")
+        .join(place_of("driver_id", "after", "own_place", *own_after), own_after, "left")
+        .join(place_of("rival_id", "after", "rival_place", *rival_after), rival_after, "left")
         .select("race_id", "driver_id", "stop", "rival_id", F.col("lap").cast("int"), F.col("rival_lap").cast("int"),
                 (F.col("own_place") < F.col("rival_place")).alias("gained"))
     )
