@@ -7,6 +7,7 @@ import zipfile
 import pytest
 from table_helpers import data_dir, duck
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.load.refresh import full_refresh
 from paddock.plans.report_sql import write_report_pack
@@ -267,3 +268,11 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, scratch):
             spark.conf.unset(key)
     assert types == {("plain", "a", "bigint", 1), ("plain", "b", "double", 0), ("broken", "a", "bigint", 0), ("broken", "b", "string", 0)}
     assert rows == {"plain.csv": 5001, "broken.csv": 5000}
+
+
+def test_whole_numbers_fit_up_to_the_ends_of_their_type(spark):
+    # invented texts
+    texts = {"2147483647": 2147483647, "2147483648": None, "-2147483648": -2147483648, "+7": 7, "007": 7, "2.5": 3, "-2.5": -3, "1e2": 100,
+             "2147483647.5": None, " 7": None, "7 ": None, "9" * 40: None, "": None, "-": None, "seven": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.cast_value(F.col("t"), T.IntegerType()).alias("v")).collect()
+    assert {r.t: r.v for r in rows} == texts
