@@ -87,7 +87,7 @@ def test_undercuts_deal_laps_out_for_every_join(spark, monkeypatch):
     monkeypatch.setattr(S, "deal_out", lambda df, *keys, rows=None: dealt.append(keys) or df.repartition(7, *keys))
     # Made-up race: car 2 stops on lap 4 behind car 1, which stops on lap 5.
     laps = spark.createDataFrame([(1, d, n, float(d if n < 5 else 3 - d)) for d in (1, 2) for n in range(1, 9)], "race_id long, driver_id long, lap int, position double")
-    stops = spark.createDataFrame([(1, 2, 1, 4.0), (1, 1, 1, 5.0)], "race_id long, driver_id long, stop double, lap double")
+    stops = spark.createDataFrame([(1, 2, 1, 4.0), (1, 1, 1, 5.0)], "race_id long, driver_id long, stop long, lap double")
     found = S.undercuts(laps, stops)
     assert [r.gained for r in found.collect()] == [True]
     assert len(dealt) == 5
