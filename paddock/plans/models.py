@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import ts_ntz
 from paddock.operators.rows import deal_out, distinct_rows
+from paddock.session import shared_dir
 from paddock.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -188,7 +189,9 @@ def driver_clusters(results: DataFrame, lap_times: DataFrame, k: int = 4, seed:
         F.avg("points").alias("points_per_start"),
         F.avg(F.when(F.col("grid") > 0, F.col("grid") - F.col("position"))).alias("gain"),
     )
-    timed = lap_times.filter(F.col("miliseconds").isNotNull())
+    # Medians can't be combined before a shuffle, so laps are dealt out by race once, for every group and join below.
+    laps = lap_times.filter(F.col("miliseconds").isNotNull()).select("race_id", "driver_id", "miliseconds")
+    timed = deal_out(laps, "race_id", rows=lap_times.count())
     race_median = timed.groupBy("race_id").agg(F.median("miliseconds").alias("rm"))
     pace = (
         timed.groupBy("race_id", "driver_id").agg(F.median("miliseconds").alias("cm"))
@@ -201,6 +204,9 @@ def driver_clusters(results: DataFrame, lap_times: DataFrame, k: int = 4, seed:
                                                                "points_per_start", "gain")],
         F.coalesce("pace", F.lit(1.0)).alias("pace"),
     )
+    # Scaling, clustering and the result each read the features, one row a driver, so laps are worked through once.
+    shared_dir(results.sparkSession)
+    feats = feats.checkpoint()
     cols = [c for c in feats.columns if c != "driver_id"]
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)

@@ -46,3 +46,17 @@ def test_driver_clusters_cover_drivers(spark):
     n = t.results.select("driver_id").distinct().count()
     assert out.count() == n
     assert out.select("cluster").distinct().count() <= 4
+
+
+def test_driver_clusters_work_through_laps_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    t = Tables(spark, data_dir("sf0.001"))
+    laps = t.lap_times.select("race_id", "driver_id", "miliseconds")
+    M.driver_clusters(t.results, laps.mapInPandas(count, laps.schema)).collect()
+    assert read.value <= 3 * laps.count()
