@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table, stored, text_key, whole_groups
@@ -26,14 +26,29 @@ MARGIN = 60
 CONTEXT = 24
 #: Least share of them, on one side, for a match to count.  A passage of 50 words of which 10 differ has 14 of 24 in common there.
 CONTEXT_SHARE = 0.55
+#: Words around a seed are taken as repeated if their sketches have no more bits than this.
+REPEATED_BITS = 4
+#: Alignments of more matches are first searched for stretches that leave out fewer than so many.
+LONG_ALIGNMENT = 60
 #: Passages cut from texts that a task holds before it hands them on, about.
 CUT_ROWS = 5_000
 
 
+def spread(values: np.ndarray, width: int, join) -> np.ndarray:
+    """``join`` (a minimum, maximum or bitwise or) of each ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = join(values[:-step], values[step:]), done + step
+    return values
+
+
 def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Place and hash of the word sequences kept: the smallest hash of every ``SEED_WINDOW`` neighbours.
 
     Then, for either side of each, 64 bits of which one is set for each of the ``CONTEXT`` nearest words.
+    Of equal sequences in one stretch of ``CONTEXT`` words, as where a word is repeated on and on, only
+    the one with the fewest different words around it is kept.
     """
     if len(words) < SEED_WORDS:
         return (np.zeros(0, np.int64),) * 4
@@ -43,12 +58,20 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         many = (many ^ many >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + one[i:i + len(many)]
     many = (many ^ many >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     width = min(SEED_WINDOW, len(many))
-    windows = np.lib.stride_tricks.sliding_window_view(many, width)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    none = np.zeros(width - 1, np.uint64)
+    at = np.flatnonzero(spread(np.r_[none, spread(many, width, np.minimum), none], width, np.maximum) == many)
     none = np.zeros(CONTEXT, np.uint64)
-    bits = np.lib.stride_tricks.sliding_window_view(np.r_[none, np.uint64(1) << (one >> np.uint64(58)), none], CONTEXT)
-    sides = (np.bitwise_or.reduce(bits[at + skip], axis=1).view(np.int64) for skip in (0, CONTEXT + SEED_WORDS))
-    return at, many[at].view(np.int64), *sides
+    bits = spread(np.r_[none, np.uint64(1) << (one >> np.uint64(58)), none], CONTEXT, np.bitwise_or)
+    left, right, value, part = bits[at], bits[at + CONTEXT + SEED_WORDS], many[at], at // CONTEXT
+    order = np.lexsort((np.bitwise_count(left | right), part, value))
+    again = (np.diff(value[order]) == 0) & (np.diff(part[order]) == 0)
+    kept = np.sort(order[np.r_[True, ~again]])
+    return at[kept], *(x[kept].view(np.int64) for x in (value, left, right))
+
+
+def following(at: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each seed of a text the hash of the next one that begins ``SEED_WINDOW`` words later or more, or 0."""
+    return np.r_[value, 0][np.searchsorted(at, at + SEED_WINDOW)]
 
 
 def chains(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -91,7 +114,10 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     ``other`` stand for the two texts, class_id and other_id are the smallest
     ids that have them.  Each seed links a text with one that all texts with
     this seed are linked to, so a passage that thousands share gives
-    thousands of links and not millions.  A match counts only where the words
+    thousands of links and not millions.  That one may hold only a part of
+    the passage, so where more than two places have a seed, those that also
+    agree in the seed after it, or in the words on both sides, are linked
+    with one of their own.  A match counts only where the words
     near it are alike on one side, so common phrases link nothing.  Passages of one pair can overlap.  Words are compared without case and
     punctuation and counted from 0.  NULL, empty and short texts share nothing.
     """
@@ -107,8 +133,9 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
         for batch in batches:
             parts = [seeds(words_of(text)) for text in batch["text"]]
             if parts:
+                after = np.concatenate([following(*p[:2]) for p in parts])
                 at, value, left, right = (np.concatenate(x) for x in zip(*parts))
-                found = pd.DataFrame({"seed": value, "code": np.repeat(batch["code"].to_numpy(), [len(p[0]) for p in parts]), "at": at, "left": left, "right": right})
+                found = pd.DataFrame({"seed": value, "code": np.repeat(batch["code"].to_numpy(), [len(p[0]) for p in parts]), "at": at, "left": left, "right": right, "after": after})
                 yield found[set_bits(known.value, value)]
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,14 +180,21 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
             yield pd.DataFrame(rows, columns=["code", "class_id", "first_word", "last_word", "other", "other_id", "other_first", "other_last"])
 
     known = docs.sparkSession.sparkContext.broadcast(repeated_filter(coded.select("text").mapInPandas(count_seeds, "anchor long")))
-    found = stored(coded.select("code", "text").mapInPandas(find_seeds, "seed long, code long, at int, left long, right long"))
-    leaders = found.groupBy("seed").agg(
-        F.min(F.struct("code", "at", "left", "right")).alias("leader"), F.max("code").alias("last")).where("leader.code != last")
+    found = coded.select("code", "text").mapInPandas(find_seeds, "seed long, code long, at int, left long, right long, after long")
     common = lambda side: F.bit_count(F.col(side).bitwiseAND(F.col(f"leader.{side}"))) > CONTEXT_SHARE * F.least(
         F.bit_count(side), F.bit_count(f"leader.{side}"))
-    matches = found.join(leaders, "seed").where("code != leader.code").where(common("left") | common("right")).select(
-        "code", "at", F.col("leader.code").alias("other"), F.col("leader.at").alias("other_at")).distinct()
-    # a text has at most one match for each of its seeds, so none makes a large group
+    first = lambda key, *columns: F.first(F.struct("code", "at", *columns)).over(Window.partitionBy(key).orderBy("code", "at"))
+    whole = Window.partitionBy("seed")
+    # where words repeat, the seed after one is often the same again, and the words on both sides tell more
+    near = F.when(F.bit_count(F.col("left").bitwiseOR(F.col("right"))) <= REPEATED_BITS, F.xxhash64("seed", "left", "right")).otherwise(
+        F.xxhash64("seed", "after"))
+    by_seed = found.select("*", first("seed", "left", "right").alias("leader"), F.max("code").over(whole).alias("last"), F.count("*").over(whole).alias("places")).where(
+        "leader.code != last").select("code", "at", near.alias("near"), "places", F.when(
+            (F.col("code") != F.col("leader.code")) & (common("left") | common("right")), F.struct("leader.code", "leader.at")).alias("other"))
+    by_place = by_seed.where("places > 2 OR other IS NOT NULL").withColumn("nearest", first("near")).select(
+        "code", "at", F.explode(F.array("other", "nearest")).alias("other"))
+    matches = by_place.where("code != other.code").select("code", "at", F.col("other.code").alias("other"), F.col("other.at").alias("other_at")).distinct()
+    # a text has at most two matches for each of its seeds, so none makes a large group
     links = matches.repartition("code").sortWithinPartitions("code").mapInPandas(
         link, "code long, first int, last int, other long, other_first int, other_last int")
     links = stored(links.withColumn("link", F.xxhash64(*links.columns)))
@@ -206,6 +240,14 @@ def longest_dense(at: np.ndarray, least: int, similarity: float) -> tuple[int, i
     level = np.arange(len(at))[:, None] - similarity * at
     best, rows = None, max(1, 1_000_000 // len(at))
     most, i = int(np.ceil(similarity * least - 1e-9)) - 1, 0
+    if len(at) > LONG_ALIGNMENT:
+        # near copies match almost from end to end, which is told without comparing all pairs of ends
+        for size in range(len(at) - 1, max(most, len(at) - LONG_ALIGNMENT), -1):
+            good = (level[size:] + (1 - similarity) + 1e-9 >= level[:-size]) & (at[size:] + 1 - at[:-size] >= least)
+            some = good.all(axis=1)
+            if some.any():
+                start = int(some.argmax())
+                return start, start + size
     while i + most < len(at):
         starts = np.arange(i, min(i + rows, len(at) - most))
         later = slice(i + most, None)

@@ -89,3 +89,24 @@ def test_neighbourhoods_of_changed_passages_are_alike():
             met += 1
             kept += any(np.bitwise_count(a[i] & b[j]) > CONTEXT_SHARE * min(np.bitwise_count(a[i]), np.bitwise_count(b[j])) for a, b in zip(one[2:], two[2:]))
     assert met > 300 and kept >= 0.98 * met, (met, kept)
+
+
+def test_whole_passages_are_linked_though_many_texts_hold_their_parts(spark):
+    rng = random.Random(17)
+    prose = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    texts, pairs = [], []
+    for n in range(30):
+        passage = prose(90)
+        changed = [w if i % 30 != 15 or n % 2 else "changed" for i, w in enumerate(passage)]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [prose(70) + passage + prose(70), prose(70) + changed + prose(70)]
+        texts += [prose(40) + passage[i:i + 30] + prose(40) for i in (0, 30, 60) for _ in range(40)]
+    # texts that repeat one word, made up for this test: most of them too seldom for a passage
+    pairs.append((len(texts), len(texts) + 1))
+    texts += [prose(70) + ["again"] * n + prose(70) for n in (80, 90, *[12] * 40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    linked = {r.doc_id: {p.other_id for p in r.passages} for r in repeated_passages(docs).collect()}
+    whole = {i for pair in pairs for i in pair}
+    assert not any(linked[i] for i in linked if i not in whole)
+    missing = [(a, b) for a, b in pairs if linked[a] != {b} or linked[b] != {a}]
+    assert not missing, missing
