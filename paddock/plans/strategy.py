undercuts: look places up by car and by place

Symptom: undercuts shuffled its laps five times, so it wrote and read far more than its tables hold.
Evidence: On ten times sf0.1 (0.08 GB) it wrote 717 MB of shuffle data and read 1044 MB; four stages each grouped all laps again before dealing them out for one join. The largest task took 302 MB.
Fix: Laps are dealt out twice, once by car and lap and once by place and lap. The few stops are hashed and all laps pass by unsorted; the smallest of a car's positions on a lap is taken after the lookup. Laps are now scanned a third time, and counted without reading columns.
Effect: at 1 GB of input CPU 1747 -> 744 s, shuffle 8.63 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.29 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 201 -> 136 MB; at 6 GB of input CPU 9407 -> 3216 s, shuffle 54.66 -> 25.60 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1522 -> 781 s, shuffle 7.25 -> 3.70 GB, spill 0.65 -> 0.00 GB, read 0.27 -> 0.41 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 2047 -> 136 MB.

@@ -1,7 +1,8 @@
 """How races unfolded: stretches driven slowly by the whole field, and stops made to pass the car ahead.
 
-Both need the laps of one race together, so laps are dealt out by race once
-and every later step reuses that; a race holds a bounded number of laps.
+Slow stretches need the laps of one race together, so laps are dealt out by
+race once; a race holds a bounded number of laps.  Passes only look up single
+places of cars, so laps are dealt out by car and lap and by place and lap.
 """
 
 from __future__ import annotations
@@ -53,46 +54,54 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     after that, NULL where either has no place then.
     """
     placed = lap_times.filter(F.col("lap").isNotNull() & F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position")
-    rows = placed.count()
-    places = (
-        deal_out(placed, "race_id", rows=rows)
-        .groupBy("race_id", "driver_id", "lap").agg(F.min("position").alias("place"))
-    )
-    stops = pit_stops.filter(F.col("lap").isNotNull()).select("race_id", "driver_id", "stop", "lap").repartition("race_id").distinct()
-    # a car's stopping laps fit in one row, so "the next stop after" needs no join of stops with stops
-    stopped = stops.groupBy("race_id", "driver_id").agg(F.array_sort(F.collect_set("lap")).alias("laps"))
-
+    rows = lap_times.count()
     # Spark shuffles rows once more for a join on doubles
     exact = lambda number: number.try_cast("decimal(18, 6)")
+    lap_number = lambda lap: F.when(exact(lap) % 1 == 0, exact(lap).try_cast("int"))
+
+    by_car = deal_out(placed, "race_id", "driver_id", "lap", rows=rows)
+    by_place = deal_out(placed.select("race_id", F.col("driver_id").alias("rival_id"), F.col("lap").alias("before"), exact(F.col("position")).alias("ahead")),
+                        "race_id", "before", "ahead", rows=rows)
 
-    def place_of(driver: str, lap: str, name: str, *keys: str) -> DataFrame:
-        """Places dealt out by the ``keys`` that they are joined on."""
-        place = exact(F.col("place")) if name in keys else F.col("place")
-        found = places.select("race_id", F.col("driver_id").alias(driver), exact(F.col("lap")).alias(lap), place.alias(name))
-        return deal_out(found, *keys, rows=rows)
+    def with_positions(asked: DataFrame, driver: str, lap: str) -> DataFrame:
+        """The ``asked`` rows, each with every position that ``driver`` had on ``lap``."""
+        found = by_car.select("race_id", F.col("driver_id").alias(driver), F.col("lap").alias(lap), "position")
+        # stops are few beside laps: hashing them spares sorting the laps
+        return deal_out(asked, "race_id", driver, lap, rows=rows).hint("shuffle_hash").join(found, ["race_id", driver, lap])
 
-    own, rival = ["race_id", "driver_id", "before"], ["race_id", "before", "ahead"]
-    own_after, rival_after = ["race_id", "driver_id", "after"], ["race_id", "rival_id", "after"]
-    later = lambda laps: F.filter(laps, lambda x: x > F.col("lap"))
+    stops = deal_out(pit_stops.filter(F.col("lap").isNotNull()).select("race_id", "driver_id", "stop", "lap"), "race_id", "driver_id", rows=rows).distinct()
+    # a car's stopping laps fit in one row, so "the next stop after" needs no join of stops with stops
+    stopped = stops.groupBy("race_id", "driver_id").agg(F.array_sort(F.collect_set("lap")).alias("laps"))
+    next_stop = F.get(F.filter("laps", lambda x: x > F.col("lap")), F.lit(0))
+
+    stopping = (
+        stops.join(stopped, ["race_id", "driver_id"])
+        .select("race_id", "driver_id", "stop", "lap", next_stop.alias("own_next"), lap_number(F.col("lap") - 1).alias("before"))
+    )
+    behind = (
+        with_positions(stopping, "driver_id", "before")
+        .groupBy(*stopping.columns).agg(exact(F.min("position") - 1).alias("ahead"))
+    )
     attempts = (
-        stops.withColumn("before", exact(F.col("lap") - 1))
-        .join(place_of("driver_id", "before", "place", *own), own)
-        .withColumn("ahead", exact(F.col("place") - 1))
-        .join(place_of("rival_id", "before", "ahead", *rival), rival)
-        .join(stopped.select("race_id", F.col("driver_id").alias("rival_id"), F.col("laps").alias("rival_laps")), ["race_id", "rival_id"])
-        .join(stopped.select("race_id", "driver_id", F.col("laps").alias("own_laps")), ["race_id", "driver_id"])
-        .filter(~F.array_contains("rival_laps", F.col("lap")))
-        .withColumn("rival_lap", F.get(later(F.col("rival_laps")), F.lit(0)))
-        .withColumn("own_next", F.get(later(F.col("own_laps")), F.lit(0)))
+        behind.hint("shuffle_hash").join(by_place, ["race_id", "before", "ahead"]).distinct()
+        .join(stopped.withColumnRenamed("driver_id", "rival_id"), ["race_id", "rival_id"])
+        .filter(~F.array_contains("laps", F.col("lap")))
+        .withColumn("rival_lap", next_stop)
         .filter(F.col("rival_lap").isNotNull() & (F.col("own_next").isNull() | (F.col("own_next") > F.col("rival_lap"))))
-        .withColumn("after", exact(F.col("rival_lap") + 1))
+        .select("race_id", "driver_id", "stop", "rival_id", "lap", "rival_lap", "before", "ahead")
     )
+
+    # a rival with several positions on the lap before held the smallest, which may not be the one found
+    after = lap_number(F.col("rival_lap") + 1)
+    places = {"rival_before": ("rival_id", F.col("before")), "own_after": ("driver_id", after), "rival_after": ("rival_id", after)}
+    asked = F.inline(F.array(*[F.struct(F.lit(name).alias("place"), F.col(driver).alias("car"), lap.alias("on")) for name, (driver, lap) in places.items()]))
     return (
-        attempts.select("race_id", "driver_id", "stop", "rival_id", "lap", "rival_lap", "after")
-        .join(place_of("driver_id", "after", "own_place", *own_after), own_after, "left")
-        .join(place_of("rival_id", "after", "rival_place", *rival_after), rival_after, "left")
+        with_positions(attempts.select("*", asked).drop("before"), "car", "on")
+        .groupBy("race_id", "driver_id", "stop", "rival_id", "lap", "rival_lap", "ahead")
+        .agg(*[F.min(F.when(F.col("place") == name, F.col("position"))).alias(name) for name in places])
+        .filter(exact(F.col("rival_before")) == F.col("ahead"))
         .select("race_id", "driver_id", "stop", "rival_id", F.col("lap").cast("int"), F.col("rival_lap").cast("int"),
-                (F.col("own_place") < F.col("rival_place")).alias("gained"))
+                (F.col("own_after") < F.col("rival_after")).alias("gained"))
     )
 
 

@@ -91,3 +91,24 @@ def test_undercuts_deal_laps_out_for_every_join(spark, monkeypatch):
     found = S.undercuts(laps, stops)
     assert [r.gained for r in found.collect()] == [True]
     assert len(dealt) == 5
+
+
+def test_undercuts_shuffle_laps_twice(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(S, "deal_out", lambda df, *keys, rows=None: sizes.append(df.count()) or df.repartition(*keys))
+    # Made-up race of 16 laps: car 2 stops on lap 4 behind car 1, which stops on lap 5.
+    laps = spark.createDataFrame([(1, d, n, float(d if n < 5 else 3 - d)) for d in (1, 2) for n in range(1, 9)], "race_id long, driver_id long, lap int, position double")
+    stops = spark.createDataFrame([(1, 2, 1, 4.0), (1, 1, 1, 5.0)], "race_id long, driver_id long, stop int, lap double")
+    assert S.undercuts(laps, stops).count() == 1
+    assert sizes.count(16) == 2
+
+
+def test_undercuts_of_odd_rows(spark):
+    # Made-up laps with repeated and empty rows: on lap 3, car 1 has places 1 and 4, car 3 has 2, car 4 has 3 and 5, car 5 has 4, car 6 has 5.
+    laps = [(1, 1, 3, 4.0), (1, 1, 3, 1.0), (1, 3, 3, 2.0), (1, 3, 3, 2.0), (1, 4, 3, 5.0), (1, 4, 3, 3.0), (1, 5, 3, 4.0), (1, 6, 3, 5.0),
+            (1, None, 3, 3.0), (None, 3, 3, 2.0), (1, 4, 7, 1.0), (1, 4, 7, None), (1, 3, 7, 2.0), (1, 4, None, 1.0)]
+    stops = [(1, 4, 1, 4.0), (1, 4, 1, 4.0), (1, 3, 1, 6.0), (1, 1, 1, 5.5), (1, 6, None, 4.0), (1, 5, 1, 8.0), (1, 5, 2, None), (None, 3, 1, 4.0), (1, None, 1, 4.0)]
+    found = S.undercuts(spark.createDataFrame(laps, "race_id long, driver_id long, lap int, position double"),
+                        spark.createDataFrame(stops, "race_id long, driver_id long, stop int, lap double"))
+    assert {tuple(r) for r in found.collect()} == {(1, 4, 1, 3, 4, 6, True), (1, 6, None, 5, 4, 8, None)}
+    assert found.count() == 2
