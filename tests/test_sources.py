@@ -72,6 +72,20 @@ def test_infer_types(spark, scratch):
                    "e": ("string", 2)}
 
 
+def test_infer_types_matches_each_value_once(spark, scratch):
+    types = C.infer_csv_types(spark, {"x": _write(os.path.join(scratch, "x.csv"), "a\n1\n")})
+    assert types._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 3  # the three patterns
+
+
+def test_infer_types_of_odd_values(spark, scratch):
+    # Made-up values: signs and exponents, a date that doesn't exist, empty and short rows, a row that comes twice.
+    odd = _write(os.path.join(scratch, "odd.csv"), 'i,d,t,m\n+5,1e3,2020-02-30 00:00:00,\\N\n-7,.5,2020-02-03 00:00:00,""\n\n-7,.5,2020-02-03 00:00:00,""\nnan,2\n')
+    empty = _write(os.path.join(scratch, "empty.csv"), "a,b\n")
+    assert {tuple(r) for r in C.infer_csv_types(spark, {"odd": odd, "empty": empty}).collect()} == {
+        ("odd", "i", "bigint", 1), ("odd", "d", "double", 0), ("odd", "t", "string", 1), ("odd", "m", "string", 4),
+        ("empty", "a", "string", 0), ("empty", "b", "string", 0)}
+
+
 def test_route_files_marks_unknown(spark, scratch):
     _write(os.path.join(scratch, "races.csv"), "id\n1\n2\n")
     _write(os.path.join(scratch, "Races.csv"), "id\n1\n")
